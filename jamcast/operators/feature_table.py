@@ -5,22 +5,26 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jamcast.operators import features
 from jamcast.operators.fitted_state import FittedState
 from jamcast.operators.group_statistics import CATEGORY_COLUMNS
 from jamcast.operators.labelling import History, label_history
-from jamcast.storage.scratch import stage
+from jamcast.operators.shaping import split_codegen
+from jamcast.sources.schemas import INCIDENT_COLUMNS
+from jamcast.storage.scratch import Measured, pin
 
+# What features and reports need of an event once its record features are derived.
 _KEPT = (
     "id",
     "status",
     "start_datetime",
+    "requires_road_closure",
     *CATEGORY_COLUMNS,
     *features.COORDINATES,
     *features.RECORD_FEATURES,
 )
+_SPENT = [name for name in (*INCIDENT_COLUMNS, "actual_end") if name not in _KEPT]
 
 
 @dataclass(frozen=True)
@@ -37,27 +41,26 @@ class TrainingData:
     @cached_property
     def state(self) -> FittedState:
         """The state fitted on all labelled rows, repeats included."""
-        return self.fit_state(self.history.rows)
+        return FittedState.fit(self.history)
 
     @cached_property
-    def distinct(self) -> DataFrame:
-        """One row per id, with the number of its ``copies`` in the register."""
-        return stage(collapse_copies(self.history.rows)).frame
+    def distinct(self) -> Measured:
+        """One row per id."""
+        return pin(self.history.rows.distinct())
 
     def fit_state(self, rows: DataFrame) -> FittedState:
         """A state fitted on some of the rows only, such as the training side of a split."""
-        return FittedState.fit(rows, self.history.thresholds)
+        return FittedState.fit(self.history, rows)
 
     def featured(self, rows: DataFrame, state: FittedState | None = None) -> DataFrame:
         """Complete the 63 features of some of the rows, by default with the state of all."""
-        return features.with_situation_features((state or self.state).attach(rows))
+        return _completed(rows, state or self.state)
 
 
 def with_features(events: DataFrame, state: FittedState) -> DataFrame:
-    """Add the 63 features to cleaned incidents or posted events. Nothing is fitted."""
-    return features.with_own_features(state.attach(events))
+    """Cleaned incidents or posted events with the 63 features in place of their optional fields."""
+    return _completed(split_codegen(features.with_record_features(events).drop(*_SPENT)), state)
 
 
-def collapse_copies(rows: DataFrame) -> DataFrame:
-    """Equal rows as one, with their number as ``copies``; combined before the shuffle."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def _completed(rows: DataFrame, state: FittedState) -> DataFrame:
+    return features.with_situation_features(split_codegen(state.attach(rows)))

@@ -3,6 +3,9 @@
 The other 22 are looked up in the fitted state (``jamcast.operators.fitted_state``).
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,9 +158,9 @@ def with_situation_features(events: DataFrame) -> DataFrame:
         "severity": rules.severity("event_cause"),
     }
     waves = {
-        f"{part}_{wave}": _wave(wave, part, length)
+        f"{part}_{wave.__name__}": _wave(wave, part, length)
         for part, length in CYCLE_LENGTHS.items()
-        for wave in ("sin", "cos")
+        for wave in (math.sin, math.cos)
     }
     return (
         events.withColumns(basics)
@@ -189,7 +192,8 @@ def _flags(conditions: dict[str, str]) -> dict[str, Column]:
     return {name: F.expr(f"if({condition}, 1, 0)") for name, condition in conditions.items()}
 
 
-def _wave(wave: str, part: str, length: int) -> Column:
-    """Sine or cosine of a calendar part, with the rounding noise around zero removed."""
-    value = f"{wave}(2 * pi() * {part} / {length})"
-    return F.expr(f"if(abs({value}) <= 1e-12, 0D, {value})")
+def _wave(wave: Callable[[float], float], part: str, length: int) -> Column:
+    """Sine or cosine of a calendar part, from a table without the rounding noise around zero."""
+    values = [wave(math.tau * step / length) for step in range(length + 1)]
+    table = ", ".join(f"{value if abs(value) > 1e-12 else 0.0!r}D" for value in values)
+    return F.expr(f"get(array({table}), {part})")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jamcast.operators import group_statistics as stats
 from jamcast.operators.features import CODE_FEATURES, FEATURES
 from jamcast.operators.joins import join_measured
-from jamcast.operators.labelling import THRESHOLDS_FILE, Thresholds
+from jamcast.operators.labelling import THRESHOLDS_FILE, History, Thresholds
 from jamcast.operators.shaping import GROUP_KEY, stack_groupings
 from jamcast.session import run_concurrently
 from jamcast.storage.outputs import Version
@@ -85,13 +85,16 @@ class FittedState:
     groups: Measured
 
     @classmethod
-    def fit(cls, labelled: DataFrame, thresholds: Thresholds) -> Self:
-        """Fit on labelled rows that hold the category columns, the duration and the target."""
+    def fit(cls, history: History, subset: DataFrame | None = None) -> Self:
+        """Fit on a history that holds the category columns, or on a subset of its rows."""
+        labelled = history.rows if subset is None else subset
+        with_median = {name: _GROUPINGS[name] for name in _WITH_MEDIAN}
         counts, medians = run_concurrently(
             lambda: stats.with_codes(stats.group_classes(labelled, _GROUPINGS)),
-            lambda: stats.group_medians(labelled, {name: _GROUPINGS[name] for name in _WITH_MEDIAN}),
+            lambda: stats.group_medians(labelled, with_median, max_rows=history.count),
         )
-        return cls(thresholds, pin(counts.join(medians.drop("events"), list(GROUP_KEY), "left")))
+        groups = counts.join(medians.drop("events"), list(GROUP_KEY), "left")
+        return cls(history.thresholds, pin(groups))
 
     @classmethod
     def load(cls, version: Version) -> Self:
@@ -114,8 +117,8 @@ class FittedState:
         for grouping in dict.fromkeys(lookup.grouping for lookup in wanted.values()):
             keys = dict(zip(GROUP_KEY[1:], map(F.expr, _GROUPINGS[grouping])))
             values = [f"{it.value} AS {name}" for name, it in wanted.items() if it.grouping == grouping]
-            table = self.groups.frame.where(f"grouping = '{grouping}'").selectExpr(*keys, *values)
-            joined = join_measured(joined.withColumns(keys), table, self.groups.size_bytes, list(keys))
+            table = self.groups.part(f"grouping = '{grouping}'", *keys, *values)
+            joined = join_measured(joined.withColumns(keys), table, list(keys))
         filled = [f"coalesce({name}, {lookup.unseen}) AS {name}" for name, lookup in wanted.items()]
         return joined.selectExpr(*[f"`{name}`" for name in events.columns], *filled)
 

@@ -5,6 +5,7 @@ on the map side, so a cause that holds a third of all incidents costs no more th
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +57,13 @@ def group_classes(labelled: DataFrame, groupings: Groupings) -> DataFrame:
     return stacked.groupBy(*GROUP_KEY).agg(F.count("*").alias("events"), *class_counts())
 
 
-def group_medians(timed: DataFrame, groupings: Groupings, approximate: bool = False) -> DataFrame:
+def group_medians(
+    timed: DataFrame, groupings: Groupings, approximate: bool = False, max_rows: int | None = None
+) -> DataFrame:
     """The ``events`` and the median duration ``median_mins`` of every group."""
-    quantiles = approximate_quantiles if approximate else exact_quantiles
+    quantiles = approximate_quantiles if approximate else partial(exact_quantiles, max_rows=max_rows)
     stacked = stack_groupings(timed, groupings, "duration_mins")
-    return quantiles(stacked, GROUP_KEY, "duration_mins", median_mins=0.5)
+    return quantiles(stacked, GROUP_KEY, "duration_mins", {"median_mins": 0.5})
 
 
 def with_codes(groups: DataFrame) -> DataFrame:

@@ -12,26 +12,24 @@ TABLE_COPIES = 16
 CALL_SALTS = 1024
 
 
-def join_measured(
-    rows: DataFrame, table: DataFrame, size_bytes: int, on: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join a table that is known to take at most ``size_bytes``.
+def join_measured(rows: DataFrame, table: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table whose size is known.
 
     A small table is broadcast. A large one is shuffled in several copies, and each input partition
     of ``rows`` uses one of them, which spreads a hot key; adaptive execution splits what remains.
     """
-    if size_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(on), how)
+    if table.size_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table.frame), list(on), how)
     salted = rows.withColumn("_salt", F.spark_partition_id() % TABLE_COPIES)
-    copies = table.withColumn("_salt", F.explode(F.lit(list(range(TABLE_COPIES)))))
+    copies = table.frame.withColumn("_salt", F.expr(f"explode(sequence(0, {TABLE_COPIES - 1}))"))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def having_key_in(rows: DataFrame, keys: Measured, key: str) -> DataFrame:
-    """The rows, one per key, whose key occurs in ``keys``; without a shuffle if those are few."""
-    wanted = keys.frame.select(key)
-    is_small = keys.size_bytes <= BROADCAST_BYTES
-    return rows.join(F.broadcast(wanted) if is_small else wanted, key, "left_semi")
+def having_key_in(rows: DataFrame, keys: Measured, *on: str) -> DataFrame:
+    """The rows whose key occurs in ``keys``; without a shuffle if those are measured to be few."""
+    wanted = keys.frame.select(*on)
+    strategy = "broadcast" if keys.size_bytes <= BROADCAST_BYTES else "merge"
+    return rows.join(wanted.hint(strategy), list(on), "left_semi")
 
 
 def answer_calls(calls: DataFrame, call_id: str, table: DataFrame, on: Sequence[str]) -> DataFrame:

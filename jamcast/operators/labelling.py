@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,12 +27,6 @@ class Thresholds:
     p33: float | None
     p66: float | None
 
-    @classmethod
-    def fit(cls, timed: DataFrame, approximate: bool = False) -> Self:
-        """Take the thresholds from the ``duration_mins`` of rows with a positive duration."""
-        (found,) = duration_quantiles(timed, approximate).collect()
-        return cls(found.p33, found.p66)
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a JSON file with the keys p33 and p66."""
@@ -65,10 +60,12 @@ def with_positive_duration(cleaned: DataFrame) -> DataFrame:
     return evaluated_once(cleaned, "duration_mins").where("duration_mins > 0")
 
 
-def duration_quantiles(timed: DataFrame, approximate: bool = False) -> DataFrame:
+def duration_quantiles(
+    timed: DataFrame, approximate: bool = False, max_rows: int | None = None
+) -> DataFrame:
     """Always one row: ``labelled_rows``, and ``p33`` and ``p66``, which are null without rows."""
-    quantiles = approximate_quantiles if approximate else exact_quantiles
-    return quantiles(timed, [], "duration_mins", **CLASS_QUANTILES).selectExpr(
+    quantiles = approximate_quantiles if approximate else partial(exact_quantiles, max_rows=max_rows)
+    return quantiles(timed, [], "duration_mins", CLASS_QUANTILES).selectExpr(
         "coalesce(max(events), 0) AS labelled_rows", "max(p33) AS p33", "max(p66) AS p66"
     )
 
@@ -98,7 +95,9 @@ def label_history(
     """
     kept = dict.fromkeys([*columns, "duration_mins", "requires_road_closure"])
     timed = stage(with_positive_duration(cleaned).selectExpr(*kept))
-    thresholds = thresholds or Thresholds.fit(timed.frame, approximate)
+    if thresholds is None:
+        (fitted,) = duration_quantiles(timed.frame, approximate, timed.rows).collect()
+        thresholds = Thresholds(fitted.p33, fitted.p66)
     return History(with_target(timed.frame, thresholds), timed.rows, thresholds)
 
 

@@ -6,7 +6,7 @@ A bracket that still holds too many rows is cut up again by another histogram. O
 the final brackets are shuffled and sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +25,16 @@ _BRACKET = ("_slot", "_wanted", "_skip", "_rows", "_low", "_high", "events")
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, **quantiles: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Per group: its size as ``events``, and one column for each named quantile.
 
     A quantile q lies at position q * (n - 1) of the sorted values, interpolated linearly.
+    For ``max_rows``, see ``order_statistics``.
     """
     positions = [f"{q!r}D * (events - 1)" for q in quantiles.values()]
     ranks = [f"{side}({position})" for position in positions for side in ("floor", "ceil")]
@@ -37,11 +42,11 @@ def exact_quantiles(
     for index, (name, position) in enumerate(zip(quantiles, positions)):
         below, above = f"picked[{2 * index}]", f"picked[{2 * index + 1}]"
         columns.append(f"{below} + ({above} - {below}) * ({position} % 1) AS {name}")
-    return order_statistics(rows, keys, value, ranks).selectExpr(*keys, "events", *columns)
+    return order_statistics(rows, keys, value, ranks, max_rows).selectExpr(*keys, "events", *columns)
 
 
 def approximate_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, **quantiles: float
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Like ``exact_quantiles``, but in a single pass and within the sketch's rank error."""
     sketch = F.percentile_approx(value, list(quantiles.values()), SKETCH_ACCURACY)
@@ -56,13 +61,28 @@ def approximate_quantiles(
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: Sequence[str],
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Per group: its size as ``events``, and in ``picked`` its values at the given ranks.
 
     Ranks count from 0 and are SQL expressions of ``events``. Rows with a null key, or whose value
-    is not a finite number, are left out. ``rows`` is scanned at least twice.
+    is not a finite number, are left out. ``rows`` is scanned at least twice, unless the caller has
+    counted it and ``max_rows`` shows that all of it fits in one bracket.
     """
+    if max_rows is not None and max_rows <= MAX_BRACKET_ROWS:
+        picked = ", ".join(f"in_order[int({rank})]" for rank in ranks)
+        return (
+            _usable(rows, keys, value)
+            .groupBy(*keys)
+            .agg(F.expr("count(1) AS events"), F.expr(f"sort_array(collect_list({value})) AS in_order"))
+            .where("events > 0")
+            .selectExpr(*keys, "events", f"array({picked}) AS picked")
+        )
+
     values = _usable(rows, keys, value).selectExpr(
         *keys,
         f"{value} AS _value",
@@ -136,6 +156,5 @@ def _pin_brackets(brackets: DataFrame) -> Measured:
 
 
 def _inside(values: DataFrame, keys: Sequence[str], brackets: Measured, which: str) -> DataFrame:
-    chosen = brackets.frame.where(which)
-    joined = join_measured(values, chosen, brackets.size_bytes, [*keys, "_slot"], "inner")
+    joined = join_measured(values, brackets.part(which), [*keys, "_slot"], "inner")
     return joined.where("_value BETWEEN _low AND _high")

@@ -35,7 +35,7 @@ def with_row_number(
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .select(*within, "_range", (preceding - F.col("_first") + 1).alias("_shift"))
     )
-    shifted = join_measured(ranges, shifts.frame, shifts.size_bytes, [*within, "_range"], "inner")
+    shifted = join_measured(ranges, shifts, [*within, "_range"], "inner")
     return shifted.select(*table.frame.columns, F.expr("_serial + _shift").alias(name))
 
 

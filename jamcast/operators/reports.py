@@ -56,7 +56,7 @@ def events_by_zone(labelled: DataFrame) -> DataFrame:
 
 def median_duration_by_cause(labelled: DataFrame) -> DataFrame:
     """The exact median duration of each cause, longest first."""
-    medians = exact_quantiles(labelled, ["event_cause"], "duration_mins", median_mins=0.5)
+    medians = exact_quantiles(labelled, ["event_cause"], "duration_mins", {"median_mins": 0.5})
     return _most_first(medians.drop("events"))
 
 
@@ -99,7 +99,7 @@ def hotspots(labelled: DataFrame) -> DataFrame:
 
 def dashboard_summary(labelled: DataFrame) -> DataFrame:
     """The seven headline figures, in one row."""
-    middle = exact_quantiles(labelled, [], "duration_mins", median=0.5).collect()
+    middle = exact_quantiles(labelled, [], "duration_mins", {"median": 0.5}).collect()
     median = F.lit(middle[0].median if middle else None).cast("double")
     return labelled.agg(
         F.expr("count(1) AS total_events"),

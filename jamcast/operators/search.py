@@ -1,21 +1,20 @@
 """Filtered, paged searches of the incident list, one at a time or a whole log of them at once.
 
-A search sets some of six fields; which ones is its *shape*. An incident is offered once for each
-shape in use, with the unset fields blanked, so searches find their matches by an equi-join. Equal
-filters are worked out once, however many searches send them.
+A search sets some of six fields; which ones is its *shape*. Each combination of values that
+incidents have is offered in all 64 shapes, with the unset fields blanked, so searches find their
+matches by equi-joins. Equal filters are worked out once, however many searches send them.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.operators.feature_table import collapse_copies
-from jamcast.operators.joins import join_measured
+from jamcast.operators.joins import having_key_in, join_measured
 from jamcast.operators.ranking import with_sort_order
-from jamcast.operators.shaping import stack_groupings
+from jamcast.operators.shaping import collapse_copies, stack_groupings
 from jamcast.sources.schemas import SEARCH_FIELDS
 from jamcast.storage.scratch import Measured, pin, stage
 
@@ -48,12 +47,15 @@ DEFAULT_PAGE_SIZE = 20
 
 # The list is cut into about this many blocks of consecutive ids, none smaller than the minimum.
 BLOCKS = 100_000
-MIN_BLOCK_ROWS = 4096
+MIN_BLOCK_ROWS = 1024
 
 # Pages meet numbered matches in stretches of this many row numbers.
-STRETCH_ROWS = 256
+STRETCH_ROWS = 128
 
 _FILTER = ("shape", *[f"wanted_{field}" for field in SEARCH_FIELDS])
+_HAS = tuple(f"has_{field}" for field in SEARCH_FIELDS)
+_HAS_VALUES = tuple(f"coalesce({field}, '') AS has_{field}" for field in SEARCH_FIELDS)
+_STRETCH = ("filter_id", "stretch")
 
 
 @dataclass(frozen=True)
@@ -107,52 +109,64 @@ class Listing:
         touches are then numbered row by row, each on its own.
         """
         valid = pin(parse_searches(searches).where("is_valid")).frame
-        filters = _distinct_filters(valid)
-        blocks = pin(self._block_spans(filters)).frame
-        totals = pin(blocks.groupBy(*_FILTER).agg(F.max("last_no").alias("total")))
+        filters = _Filters.of(valid, self.rows)
+        matches = filters.matches(self.rows)
+        blocks = pin(_block_spans(matches)).frame
+        totals = filters.with_totals(valid, blocks).where("total > 0")
         pages = _by_stretch(
-            join_measured(valid, totals.frame, totals.size_bytes, _FILTER, "inner").selectExpr(
+            totals.selectExpr(
                 "search_id",
-                *_FILTER,
+                "filter_id",
                 "(page - 1L) * page_size + 1 AS first_no",
                 "least(bigint(page) * page_size, total) AS last_no",
             )
         )
-        on_stretch = [*_FILTER, "stretch"]
-        asked_for = pages.select(on_stretch).distinct()
-        touched = _by_stretch(blocks).join(asked_for, on_stretch, "left_semi")
-        numbered = self._numbered(pin(touched.select(*_FILTER, "block", "before").distinct()), filters)
-        shown = pin(_by_stretch(numbered).join(asked_for, on_stretch, "left_semi"))
+        asked_for = pin(pages.select(*_STRETCH).distinct())
+        touched = having_key_in(_by_stretch(blocks), asked_for, *_STRETCH)
+        numbered = _numbered(matches, pin(touched.select("filter_id", "block", "before").distinct()))
+        shown = pin(having_key_in(_by_stretch(numbered), asked_for, *_STRETCH))
         pages = pages.withColumnsRenamed({"first_no": "page_first", "last_no": "page_last"})
         first, last = "greatest(first_no, page_first)", "least(last_no, page_last)"
         return (
-            join_measured(pages, shown.frame, shown.size_bytes, on_stretch, "inner")
+            join_measured(pages, shown, _STRETCH, "inner")
             .where(f"{first} <= {last}")
             .selectExpr("search_id", f"explode(sequence({first}, {last})) AS row_no", *LISTED_COLUMNS)
         )
 
-    def _block_spans(self, filters: Measured) -> DataFrame:
-        """Per filter and block with matches: the first and last row number that they take."""
-        kinds = self.rows.groupBy("block", *SEARCH_FIELDS).agg(F.sum("copies").alias("copies"))
-        through = F.sum("matches").over(Window.partitionBy(*_FILTER).orderBy("block"))
-        return (
-            _matching(kinds, filters)
-            .groupBy(*_FILTER, "block")
-            .agg(F.sum("copies").alias("matches"))
-            .withColumn("last_no", through)
-            .selectExpr("*", "last_no - matches AS before", "last_no - matches + 1 AS first_no")
-        )
 
-    def _numbered(self, touched: Measured, filters: Measured) -> DataFrame:
-        """The matches in the touched blocks, with the first and last row number of their copies."""
-        in_block = [*_FILTER, "block"]
-        through = F.sum("copies").over(Window.partitionBy(*in_block).orderBy("id"))
-        offered = _offered(self.rows, filters)
-        return (
-            join_measured(offered, touched.frame, touched.size_bytes, in_block, "inner")
-            .withColumn("last_no", F.col("before") + through)
-            .selectExpr(*_FILTER, *LISTED_COLUMNS, "last_no - copies + 1 AS first_no", "last_no")
+@dataclass(frozen=True)
+class _Filters:
+    """The distinct filters of some searches, and the combinations of field values each accepts."""
+
+    numbered: Measured
+    accepted: Measured
+
+    @classmethod
+    def of(cls, searches: DataFrame, incidents: DataFrame) -> Self:
+        distinct = searches.select(*_FILTER).distinct()
+        numbered = pin(distinct.withColumn("filter_id", F.monotonically_increasing_id()))
+        blanked = [
+            f"if(shape & {1 << bit} = 0, '', has_{field}) AS wanted_{field}"
+            for bit, field in enumerate(SEARCH_FIELDS)
+        ]
+        offers = (
+            incidents.selectExpr(*_HAS_VALUES)
+            .distinct()
+            .selectExpr("*", f"explode(sequence(0, {(1 << len(SEARCH_FIELDS)) - 1})) AS shape")
+            .selectExpr("*", *blanked)
         )
+        accepted = join_measured(offers, numbered, _FILTER, "inner").select(*_HAS, "filter_id")
+        return cls(numbered, pin(accepted.groupBy(*_HAS).agg(F.expr("collect_list(filter_id) AS ids"))))
+
+    def matches(self, incidents: DataFrame) -> DataFrame:
+        """Each row once for every filter that accepts it, which is at most one per shape."""
+        joined = join_measured(incidents.selectExpr("*", *_HAS_VALUES), self.accepted, _HAS, "inner")
+        return joined.selectExpr(*incidents.columns, "explode(ids) AS filter_id")
+
+    def with_totals(self, searches: DataFrame, matches: DataFrame) -> DataFrame:
+        """Add each search's ``filter_id`` and the ``total`` of its matches' copies, if it has any."""
+        totals = matches.groupBy("filter_id").agg(F.expr("sum(copies) AS total"))
+        return join_measured(searches, pin(self.numbered.frame.join(totals, "filter_id")), _FILTER)
 
 
 def parse_searches(searches: DataFrame) -> DataFrame:
@@ -179,11 +193,10 @@ def parse_searches(searches: DataFrame) -> DataFrame:
 def search_totals(cleaned: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search's number of matches and of pages; null for an invalid search."""
     parsed = pin(parse_searches(searches)).frame
-    kinds = cleaned.groupBy(*SEARCH_FIELDS).agg(F.count("*").alias("copies"))
-    matching = _matching(kinds, _distinct_filters(parsed.where("is_valid")))
-    totals = pin(matching.groupBy(*_FILTER).agg(F.sum("copies").alias("total")))
+    kinds = pin(collapse_copies(cleaned.select(*SEARCH_FIELDS))).frame
+    filters = _Filters.of(parsed.where("is_valid"), kinds)
     return (
-        join_measured(parsed, totals.frame, totals.size_bytes, _FILTER)
+        filters.with_totals(parsed, filters.matches(kinds))
         .selectExpr(
             "search_id",
             "is_valid",
@@ -201,24 +214,24 @@ def value_lists(cleaned: DataFrame) -> DataFrame:
     return with_sort_order(values.distinct(), ["value"], within=["list_name"])
 
 
-def _distinct_filters(searches: DataFrame) -> Measured:
-    return pin(searches.select(*_FILTER).distinct(), shapes=F.expr("bit_or(shiftleft(1L, shape))"))
-
-
-def _offered(rows: DataFrame, filters: Measured) -> DataFrame:
-    """Each row once per shape in use, as the one filter of that shape that it would match."""
-    in_use = filters.figures["shapes"] or 1
-    shapes = [str(shape) for shape in range(1 << len(SEARCH_FIELDS)) if in_use >> shape & 1]
-    wanted = [
-        f"if(shape & {1 << bit} = 0, '', {field}) AS wanted_{field}"
-        for bit, field in enumerate(SEARCH_FIELDS)
-    ]
-    with_shape = rows.selectExpr("*", f"explode(array({', '.join(shapes)})) AS shape")
-    return with_shape.selectExpr("*", *wanted)
+def _block_spans(matches: DataFrame) -> DataFrame:
+    """Per filter and block with matches: the first and last row number that they take."""
+    return (
+        matches.groupBy("filter_id", "block")
+        .agg(F.expr("sum(copies) AS copies"))
+        .selectExpr("*", "sum(copies) OVER (PARTITION BY filter_id ORDER BY block) AS last_no")
+        .selectExpr("*", "last_no - copies AS before", "last_no - copies + 1 AS first_no")
+    )
 
 
-def _matching(rows: DataFrame, filters: Measured) -> DataFrame:
-    return join_measured(_offered(rows, filters), filters.frame, filters.size_bytes, _FILTER, "inner")
+def _numbered(matches: DataFrame, touched: Measured) -> DataFrame:
+    """The matches in the touched blocks, with the first and last row number of their copies."""
+    through = "sum(copies) OVER (PARTITION BY filter_id, block ORDER BY id)"
+    return (
+        join_measured(matches, touched, ["filter_id", "block"], "inner")
+        .selectExpr("*", f"before + {through} AS last_no")
+        .selectExpr("filter_id", *LISTED_COLUMNS, "last_no - copies + 1 AS first_no", "last_no")
+    )
 
 
 def _by_stretch(spans: DataFrame) -> DataFrame:

@@ -3,10 +3,16 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 GROUP_KEY = ("grouping", "key1", "key2")
 
 
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """Equal rows as one, with their number as ``copies``; they are combined before the shuffle."""
+    return rows.groupBy(*rows.columns).agg(F.expr("count(1) AS copies"))
+
+
 def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, but a later filter on these columns reuses their values.
 
@@ -18,6 +24,16 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     return generated.selectExpr(*[f"`{name}`" for name in rows.columns])
 
 
+def split_codegen(rows: DataFrame) -> DataFrame:
+    """The same rows, but the steps that follow are generated as a Java method of their own.
+
+    The JVM never compiles a method of over 8,000 bytes, so one very wide stage runs several times
+    slower than its parts. Spark starts a new method for an operator that takes every column. No
+    column is pruned across this point.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def stack_groupings(rows: DataFrame, groupings: Mapping[str, Sequence[str]], *keep: str) -> DataFrame:
     """Each row once per grouping, keyed by ``grouping``, ``key1`` and ``key2``.
 

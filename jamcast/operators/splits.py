@@ -6,10 +6,11 @@ depends on nothing but the ids, their classes and the seed, and no class is ever
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.operators.quantiles import order_statistics
+from jamcast.storage.scratch import Measured
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -17,20 +18,20 @@ FOLDS = 5
 TRAIN, TEST = "train", "test"
 
 
-def with_holdout_side(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def with_holdout_side(ids: Measured, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``side``, 'train' or 'test', to rows with a distinct ``id`` and a ``target``."""
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    cut = f"least(floor(events * {test_share!r}D + 0.5), events - 1)"
-    return rows.withColumn("side", F.when(_cuts_passed(rows, [cut], seed) == 0, TEST).otherwise(TRAIN))
+    passed = _cuts_passed(ids, [f"least(floor(events * {test_share!r}D + 0.5), events - 1)"], seed)
+    return ids.frame.selectExpr("*", f"if({passed} = 0, '{TEST}', '{TRAIN}') AS side")
 
 
-def with_fold(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def with_fold(ids: Measured, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1; within a class the folds' sizes differ by at most one id."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
-    cuts = [f"events * {fold} DIV {folds}" for fold in range(1, folds)]
-    return rows.withColumn("fold", _cuts_passed(rows, cuts, seed) + 1)
+    passed = _cuts_passed(ids, [f"events * {fold} DIV {folds}" for fold in range(1, folds)], seed)
+    return ids.frame.selectExpr("*", f"{passed} + 1 AS fold")
 
 
 def on_side(rows: DataFrame, side: str) -> DataFrame:
@@ -38,12 +39,10 @@ def on_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.col("side") == side)
 
 
-def _cuts_passed(rows: DataFrame, cut_ranks: Sequence[str], seed: int) -> Column:
-    """How many of its class's cuts lie at or below a row's draw."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 1)
-    draws = rows.select("target", draw.alias("draw"))
-    passed = F.lit(0)
-    for of_class in order_statistics(draws, ["target"], "draw", cut_ranks).collect():
-        count = sum((draw >= cut).cast("int") for cut in of_class.picked)
-        passed = F.when(F.col("target") == of_class.target, count).otherwise(passed)
-    return passed
+def _cuts_passed(ids: Measured, cut_ranks: Sequence[str], seed: int) -> str:
+    """SQL for how many of its class's cuts lie at or below a row's draw."""
+    draw = f"shiftrightunsigned(xxhash64({seed:d}, id), 1)"
+    draws = ids.frame.selectExpr("target", f"{draw} AS draw")
+    classes = order_statistics(draws, ["target"], "draw", cut_ranks, ids.rows).collect()
+    passed = [f"int(target = {it.target} AND {draw} >= {cut})" for it in classes for cut in it.picked]
+    return f"({' + '.join(passed) or 0})"

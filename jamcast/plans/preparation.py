@@ -34,8 +34,7 @@ def published_thresholds(spark: SparkSession, output_dir: str) -> Thresholds:
 
 def fit_state(cleaned: DataFrame) -> FittedState:
     """Fit thresholds, codes and group statistics, reading only the columns that they need."""
-    history = label_history(cleaned, CATEGORY_COLUMNS)
-    return FittedState.fit(history.rows, history.thresholds)
+    return FittedState.fit(label_history(cleaned, CATEGORY_COLUMNS))
 
 
 def publish_state(incidents: DataFrame, output_dir: str) -> None:

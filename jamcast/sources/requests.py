@@ -66,7 +66,11 @@ def accepted_events(checked: DataFrame) -> DataFrame:
 
     ``start_datetime`` is the UTC instant and ``local_start`` the clock time that the caller wrote.
     """
-    typed = {field.name: _typed(field) for field in _FIELDS}
+    text_fields = [field.name for field in _FIELDS if field.dataType == T.StringType()]
+    variants = ", ".join(f"sent.{name}" for name in text_fields)
+    texts = f"transform(array({variants}), value -> {_typed('value', T.StringType())}) AS texts"
+    typed = {field.name: _typed(f"sent.{field.name}", field.dataType) for field in _FIELDS}
+    typed |= {name: f"get(texts, {position})" for position, name in enumerate(text_fields)}
     typed["authenticated"] = (
         f"if(array_contains(sent_keys, 'authenticated'), {typed['authenticated']},"
         f" '{AUTHENTICATED_IF_ABSENT}')"
@@ -79,6 +83,7 @@ def accepted_events(checked: DataFrame) -> DataFrame:
     }
     return (
         checked.where(F.col("outcome") == ACCEPTED)
+        .selectExpr("*", texts)
         .selectExpr("request_id", "received_at", "body", *fields)
         .fillna(FIELD_DEFAULTS)
         .withColumns(times)
@@ -110,9 +115,8 @@ def _with_sent_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def _typed(field: T.StructField) -> str:
-    """SQL for a sent value if its JSON type fits the column, else null."""
-    value = f"sent.{field.name}"
-    kind = field.dataType.simpleString().upper()
+def _typed(value: str, data_type: T.DataType) -> str:
+    """SQL for a sent value if its JSON type fits the column's type, else null."""
+    kind = data_type.simpleString().upper()
     fits = "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'" if kind == "DOUBLE" else f"= '{kind}'"
     return f"CASE WHEN schema_of_variant({value}) {fits} THEN try_cast({value} AS {kind}) END"

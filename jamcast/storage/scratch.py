@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ class Measured:
         """About how much memory the rows take, uncompressed."""
         return self.figures["size_bytes"] or 0
 
+    def part(self, condition: str, *columns: str) -> Self:
+        """Some of the rows and columns. The figures of the whole remain as upper bounds."""
+        return replace(self, frame=self.frame.where(condition).selectExpr(*(columns or ["*"])))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -63,7 +68,7 @@ def pin(frame: DataFrame, **figures: Column) -> Measured:
 
 
 def _observe(frame: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
     observation = Observation()
     observed = frame.observe(
         observation,
@@ -74,14 +79,18 @@ def _observe(frame: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, O
     return observed, observation
 
 
-def _field_bytes(field: T.StructField) -> str:
-    match field.dataType:
+def _bytes_of(value: str, data_type: T.DataType) -> str:
+    """SQL for about how many bytes a value takes in a row."""
+    match data_type:
         case T.StringType() | T.BinaryType():
-            variable = f"octet_length(`{field.name}`)"
-        case T.ArrayType(elementType=T.NumericType()):
-            variable = f"8L * array_size(`{field.name}`)"
-        case T.ArrayType() | T.MapType() | T.StructType():
-            variable = f"octet_length(string(`{field.name}`))"
+            content = f"octet_length({value})"
+        case T.StructType():
+            content = " + ".join(_bytes_of(f"{value}.`{it.name}`", it.dataType) for it in data_type)
+        case T.ArrayType():
+            element = _bytes_of("element", data_type.elementType)
+            content = f"aggregate({value}, 0L, (so_far, element) -> so_far + {element})"
+        case T.MapType():
+            content = f"octet_length(string({value}))"
         case _:
             return "8L"
-    return f"8L + coalesce({variable}, 0)"
+    return f"8L + coalesce({content}, 0)"
