@@ -91,10 +91,9 @@ class FittedState:
         with_median = {name: _GROUPINGS[name] for name in _WITH_MEDIAN}
         counts, medians = run_concurrently(
             lambda: stats.with_codes(stats.group_classes(labelled, _GROUPINGS)),
-            lambda: stats.group_medians(labelled, with_median, max_rows=history.count),
+            lambda: pin(stats.group_medians(labelled, with_median, max_rows=history.count)),
         )
-        groups = counts.join(medians.drop("events"), list(GROUP_KEY), "left")
-        return cls(history.thresholds, pin(groups))
+        return cls(history.thresholds, pin(join_measured(counts, medians, [*GROUP_KEY, "events"])))
 
     @classmethod
     def load(cls, version: Version) -> Self:

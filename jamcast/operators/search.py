@@ -52,6 +52,10 @@ MIN_BLOCK_ROWS = 1024
 # Pages meet numbered matches in stretches of this many row numbers.
 STRETCH_ROWS = 128
 
+# A single search whose page ends within this many rows is answered by a plain top-k.
+TOP_ROWS = 10_000
+
+_MAX_SEQUENCE = 10_000
 _FILTER = ("shape", *[f"wanted_{field}" for field in SEARCH_FIELDS])
 _HAS = tuple(f"has_{field}" for field in SEARCH_FIELDS)
 _HAS_VALUES = tuple(f"coalesce({field}, '') AS has_{field}" for field in SEARCH_FIELDS)
@@ -93,13 +97,7 @@ class Listing:
         for field, value in wanted.items():
             matches = matches.where(F.col(field) == value) if value else matches
         total = matches.agg(F.sum("copies")).first()[0] or 0
-        any_of_them = self.rows.sparkSession.range(1).selectExpr(
-            "id AS search_id",
-            *[f"'' AS {field}" for field in SEARCH_FIELDS],
-            f"'{page:d}' AS page",
-            f"'{page_size:d}' AS page_size",
-        )
-        events = Listing(matches).pages(any_of_them).drop("search_id").orderBy("row_no")
+        events = Listing(matches)._page(page, page_size).orderBy("row_no")
         return Page(events, total, -(-total // page_size))
 
     def pages(self, searches: DataFrame) -> DataFrame:
@@ -133,6 +131,22 @@ class Listing:
             .selectExpr("search_id", f"explode(sequence({first}, {last})) AS row_no", *LISTED_COLUMNS)
         )
 
+    def _page(self, page: int, page_size: int) -> DataFrame:
+        first, last = (page - 1) * page_size + 1, page * page_size
+        if last > TOP_ROWS:
+            unfiltered = {"search_id": 0, "page": str(page), "page_size": str(page_size)}
+            search = self.rows.sparkSession.createDataFrame([unfiltered], TABLES["event_searches"])
+            return self.pages(search).drop("search_id")
+        return (
+            self.rows.orderBy("id")
+            .limit(last)
+            .selectExpr("*", "sum(copies) OVER (ORDER BY id) - copies AS before")
+            .where(f"before < {last}")
+            .selectExpr("*", f"explode(sequence(before + 1, least(before + copies, {last}))) AS row_no")
+            .where(f"row_no >= {first}")
+            .selectExpr("row_no", *LISTED_COLUMNS)
+        )
+
 
 @dataclass(frozen=True)
 class _Filters:
@@ -236,10 +250,12 @@ def _numbered(matches: DataFrame, touched: Measured) -> DataFrame:
 
 def _by_stretch(spans: DataFrame) -> DataFrame:
     """Cut spans of row numbers, ``first_no`` to ``last_no``, at the borders of the stretches."""
-    stretches = f"sequence(first_no DIV {STRETCH_ROWS}, last_no DIV {STRETCH_ROWS})"
+    first, last = f"first_no DIV {STRETCH_ROWS}", f"last_no DIV {STRETCH_ROWS}"
+    in_run = f"sequence(run, least(run + {_MAX_SEQUENCE - 1}, {last}))"
     return (
         spans.where("first_no <= last_no")
-        .withColumn("stretch", F.expr(f"explode({stretches})"))
+        .selectExpr("*", f"explode(sequence({first}, {last}, {_MAX_SEQUENCE})) AS run")
+        .selectExpr("* EXCEPT (run)", f"explode({in_run}) AS stretch")
         .withColumns(
             {
                 "first_no": F.expr(f"greatest(first_no, stretch * {STRETCH_ROWS})"),

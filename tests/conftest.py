@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from jamcast.operators import joins, neighbours, quantiles, ranking, search
 from jamcast.session import build_session
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +45,23 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_huge(spark, monkeypatch):
+    """Lower every size limit, so that small tables take the paths meant for very large ones."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(ranking, "ONE_TASK_BYTES", -1)
+    monkeypatch.setattr(quantiles, "MAX_BRACKET_ROWS", 4)
+    monkeypatch.setattr(search, "MIN_BLOCK_ROWS", 16)
+    monkeypatch.setattr(search, "STRETCH_ROWS", 7)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 8)
+    monkeypatch.setattr(neighbours, "SAMPLE_PER_CELL", 4)
+    monkeypatch.setattr(neighbours, "SAMPLE_PER_TASK", 32)
+    monkeypatch.setattr(neighbours, "VISITORS_PER_SHARE", 30)
+    scattered = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, scattered):
+        yield

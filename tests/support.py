@@ -12,10 +12,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from jamcast.models.ensemble import Learners
+from jamcast.models.members import BoostedTrees, Forest, Logistic
 from jamcast.sources.schemas import TABLES
 
 START = datetime(2024, 3, 5, 10)
 
+# Small members for tests of plumbing. Tests of prediction quality use the default ones.
+QUICK = Learners(BoostedTrees(iterations=2, max_depth=2), Forest(3, 3), Logistic(iterations=3))
+
 
 def incident(id: str | None, minutes: float | None = 30, **fields) -> dict:
     """A closed incident of the given duration; ``fields`` replace any of its columns."""
