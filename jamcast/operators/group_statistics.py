@@ -5,7 +5,6 @@ on the map side, so a cause that holds a third of all incidents costs no more th
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +39,8 @@ MEDIAN_GROUPINGS = {
 # What a category that cleaning leaves null is counted and encoded as.
 UNKNOWN_CATEGORY = "unknown"
 
+_MEDIAN = {"median_mins": 0.5}
+
 
 def by_each(columns: Sequence[str]) -> Groupings:
     """One grouping per category column, named after it."""
@@ -57,13 +58,16 @@ def group_classes(labelled: DataFrame, groupings: Groupings) -> DataFrame:
     return stacked.groupBy(*GROUP_KEY).agg(F.count("*").alias("events"), *class_counts())
 
 
-def group_medians(
-    timed: DataFrame, groupings: Groupings, approximate: bool = False, max_rows: int | None = None
-) -> DataFrame:
-    """The ``events`` and the median duration ``median_mins`` of every group."""
-    quantiles = approximate_quantiles if approximate else partial(exact_quantiles, max_rows=max_rows)
+def group_medians(timed: DataFrame, groupings: Groupings, max_rows: int | None = None) -> DataFrame:
+    """The ``events`` and the exact median duration ``median_mins`` of every group."""
+    stacked = stack_groupings(timed, groupings, "duration_mins")
+    return exact_quantiles(stacked, GROUP_KEY, "duration_mins", _MEDIAN, max_rows)
+
+
+def sketched_medians(timed: DataFrame, groupings: Groupings) -> DataFrame:
+    """Like ``group_medians``, but in a single pass and within the sketch's rank error."""
     stacked = stack_groupings(timed, groupings, "duration_mins")
-    return quantiles(stacked, GROUP_KEY, "duration_mins", {"median_mins": 0.5})
+    return approximate_quantiles(stacked, GROUP_KEY, "duration_mins", _MEDIAN)
 
 
 def with_codes(groups: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamcast.operators.joins import join_measured
-from jamcast.storage.scratch import Measured, pin
+from jamcast.storage.scratch import Measured, pin, stage
 
 MAX_BRACKET_ROWS = 200_000
 SLOTS_PER_E_FOLD = 64
@@ -70,24 +70,31 @@ def order_statistics(
     """Per group: its size as ``events``, and in ``picked`` its values at the given ranks.
 
     Ranks count from 0 and are SQL expressions of ``events``. Rows with a null key, or whose value
-    is not a finite number, are left out. ``rows`` is scanned at least twice, unless the caller has
-    counted it and ``max_rows`` shows that all of it fits in one bracket.
+    is not a finite number, are left out.
+
+    The values are scanned several times, so they are first stored on their own and counted. A
+    caller who has done that already passes ``max_rows``, a bound on the size of every group.
     """
-    if max_rows is not None and max_rows <= MAX_BRACKET_ROWS:
-        picked = ", ".join(f"in_order[int({rank})]" for rank in ranks)
-        return (
-            _usable(rows, keys, value)
-            .groupBy(*keys)
-            .agg(F.expr("count(1) AS events"), F.expr(f"sort_array(collect_list({value})) AS in_order"))
-            .where("events > 0")
-            .selectExpr(*keys, "events", f"array({picked}) AS picked")
-        )
-
-    values = _usable(rows, keys, value).selectExpr(
-        *keys,
-        f"{value} AS _value",
-        f"floor(signum({value}) * log1p(abs({value})) * {SLOTS_PER_E_FOLD}) AS _slot",
+    if max_rows is None:
+        narrow = stage(rows.select(*keys, value))
+        rows, max_rows = narrow.frame, narrow.rows
+    pick = _pick_in_one_bracket if max_rows <= MAX_BRACKET_ROWS else _pick_by_narrowing
+    return pick(_usable(rows, keys, value).selectExpr(*keys, f"{value} AS _value"), keys, ranks)
+
+
+def _pick_in_one_bracket(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    picked = ", ".join(f"in_order[int({rank})]" for rank in ranks)
+    return (
+        values.groupBy(*keys)
+        .agg(F.expr("count(1) AS events"), F.expr("sort_array(collect_list(_value)) AS in_order"))
+        .where("events > 0")
+        .selectExpr(*keys, "events", f"array({picked}) AS picked")
     )
+
+
+def _pick_by_narrowing(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    slot = f"floor(signum(_value) * log1p(abs(_value)) * {SLOTS_PER_E_FOLD})"
+    values = values.withColumn("_slot", F.expr(slot))
     brackets = _first_brackets(values, keys, ranks)
     while (brackets.figures["fullest"] or 0) > MAX_BRACKET_ROWS:
         brackets = _narrower_brackets(values, keys, brackets)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jamcast.operators.joins import having_key_in, join_measured
 from jamcast.operators.ranking import with_sort_order
 from jamcast.operators.shaping import collapse_copies, stack_groupings
-from jamcast.sources.schemas import SEARCH_FIELDS
+from jamcast.sources.schemas import SEARCH_FIELDS, TABLES
 from jamcast.storage.scratch import Measured, pin, stage
 
 # What the incident list shows of an incident.

@@ -7,7 +7,7 @@ from jamcast.operators.feedback import daily_accuracy, daily_tally, prediction_c
 from jamcast.operators.ranking import with_row_number
 from jamcast.session import run_concurrently
 from jamcast.storage.outputs import OutputFolder
-from jamcast.storage.tables import not_yet_logged
+from jamcast.storage.tables import Log, keyed_batch
 
 FEEDBACK_ID_FORMAT = "FB%04d"
 
@@ -20,7 +20,8 @@ _DAILY_ACCURACY = "daily_accuracy"
 def append_feedback(posts: DataFrame, log_dir: str) -> None:
     """Append the posts that the log lacks, numbered on from its end by time, then ``post_id``."""
     folder = OutputFolder(posts.sparkSession, log_dir)
-    fresh = not_yet_logged(posts, "post_id", folder, _LOG)
+    log = Log(folder, _LOG, key="post_id")
+    fresh = log.unseen(keyed_batch(posts, "post_id"))
     last = folder.find(_LOG_SIZE)
     if last and not fresh.rows:
         return
@@ -32,20 +33,21 @@ def append_feedback(posts: DataFrame, log_dir: str) -> None:
         prediction_correct().alias("prediction_correct"),
     )
     with folder.commit() as version:
-        version.write(_LOG, records)
+        log.append(version, records, fresh)
         version.write_json(_LOG_SIZE, logged + fresh.rows)
 
 
 def read_feedback_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """All logged posts."""
-    return OutputFolder(spark, log_dir).read_all(_LOG)
+    return Log(OutputFolder(spark, log_dir), _LOG, key="post_id").read()
 
 
 def tally_feedback(posts: DataFrame, output_dir: str) -> None:
     """Add the posts that weren't counted yet to the stored daily and running accuracy."""
     folder = OutputFolder(posts.sparkSession, output_dir)
     counted = posts.select("post_id", "submitted_at", "predicted_level", "actual_level")
-    fresh = not_yet_logged(counted, "post_id", folder, _TALLIED_POSTS)
+    tallied = Log(folder, _TALLIED_POSTS, key="post_id")
+    fresh = tallied.unseen(keyed_batch(counted, "post_id"))
     tallies = daily_tally(fresh.frame)
     if last := folder.find(_DAILY_ACCURACY):
         if not fresh.rows:
@@ -53,7 +55,7 @@ def tally_feedback(posts: DataFrame, output_dir: str) -> None:
         tallies = tallies.union(last.read(_DAILY_ACCURACY, tallies.schema))
     with folder.commit() as version:
         run_concurrently(
-            lambda: version.write(_TALLIED_POSTS, fresh.frame.select("post_id")),
+            lambda: tallied.append(version, fresh.frame.select("post_id"), fresh),
             lambda: version.write(_DAILY_ACCURACY, daily_accuracy(tallies)),
         )
 

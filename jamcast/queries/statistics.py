@@ -7,21 +7,22 @@ from jamcast.operators.fitted_state import CLASS_RATES, HIGH_RATE
 from jamcast.plans import preparation
 from jamcast.queries import inputs
 from jamcast.sources.tables import read_table
-from jamcast.storage.scratch import scratch_path
+from jamcast.storage.scratch import scratch_path, stage
 
 _COLUMN_AND_VALUE = ("grouping AS column_name", "key1 AS value")
 
 
 def group_median_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median duration by cause, by corridor, and by cause with priority."""
-    medians = stats.group_medians(inputs.timed(spark, data_dir), stats.MEDIAN_GROUPINGS)
+    needed = ("event_cause", "corridor", "priority", "duration_mins")
+    timed = stage(inputs.timed(spark, data_dir).select(*needed))
+    medians = stats.group_medians(timed.frame, stats.MEDIAN_GROUPINGS, timed.rows)
     return medians.withColumnRenamed("grouping", "grouped_by")
 
 
 def group_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same medians from one-pass sketches."""
-    timed = inputs.timed(spark, data_dir)
-    medians = stats.group_medians(timed, stats.MEDIAN_GROUPINGS, approximate=True)
+    medians = stats.sketched_medians(inputs.timed(spark, data_dir), stats.MEDIAN_GROUPINGS)
     return medians.withColumnRenamed("grouping", "grouped_by")
 
 

@@ -21,7 +21,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined inside the JVM, since a round trip per entry is slow for a folder of many versions.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(child.rpartition("/")[2] for child in joined.splitlines())
 
 
 def create(spark: SparkSession, path: str, text: str = "") -> None:
@@ -36,7 +39,7 @@ def create(spark: SparkSession, path: str, text: str = "") -> None:
 
 def write_json(spark: SparkSession, path: str, value: object) -> None:
     """Write a new JSON file."""
-    create(spark, path, json.dumps(value, indent=2))
+    create(spark, path, json.dumps(value))
 
 
 def read_json(spark: SparkSession, path: str):

@@ -6,7 +6,8 @@ Each run of a job writes a new numbered version and marks it complete as its las
     published/v00000002/{reports/...}                  stopped half way, so never read
 
 Readers only see complete versions. Nothing is overwritten, renamed or removed, so a job can be
-stopped at any point and run again, also on an object store. A folder has one writer at a time.
+stopped at any point and run again, also on an object store. Different jobs may share a folder, but
+two runs of the same job must not write to it at once.
 """
 
 import re
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from jamcast.storage import files
 
+STARTED_MARKER = "_STARTED"
 COMPLETE_MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v\d{8}")
 
@@ -34,6 +36,11 @@ class Version:
     spark: SparkSession
     root: str
 
+    @property
+    def name(self) -> str:
+        """The version's own folder name. Later versions sort after earlier ones."""
+        return self.root.rpartition("/")[2]
+
     def path(self, part: str) -> str:
         """Where the part lies."""
         return f"{self.root}/{part}"
@@ -69,7 +76,7 @@ class Version:
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """A folder of versions. Replaced outputs are read with ``latest``, logs with ``read_all``."""
+    """A folder of versions. A part is replaced by writing it again in a later version."""
 
     spark: SparkSession
     root: str
@@ -80,14 +87,15 @@ class OutputFolder:
         names = self._names()
         number = int(names[-1][1:]) + 1 if names else 1
         version = Version(self.spark, f"{self.root}/v{number:08d}")
+        files.create(self.spark, version.path(STARTED_MARKER))
         yield version
         files.create(self.spark, version.path(COMPLETE_MARKER))
 
-    def versions(self, part: str | None = None) -> Iterator[Version]:
-        """Complete versions, newest first; with ``part``, only those that hold it."""
+    def versions(self, part: str) -> Iterator[Version]:
+        """The complete versions that hold the part, newest first."""
         for name in reversed(self._names()):
             version = Version(self.spark, f"{self.root}/{name}")
-            if version.has(COMPLETE_MARKER) and (part is None or version.has(part)):
+            if version.has(part) and version.has(COMPLETE_MARKER):
                 yield version
 
     def find(self, part: str) -> Version | None:
@@ -101,13 +109,5 @@ class OutputFolder:
             raise MissingOutputError(f"output '{part}' was never published in {self.root}")
         return version
 
-    def read_all(self, part: str, schema: StructType | None = None) -> DataFrame:
-        """The rows that all versions together appended to the part.
-
-        Given the schema, a part that was never written is an empty table instead of an error.
-        """
-        paths = [version.path(part) for version in self.versions(part)]
-        return self.spark.read.schema(schema or self.latest(part).read(part).schema).parquet(*paths)
-
     def _names(self) -> list[str]:
         return list(filter(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.root)))

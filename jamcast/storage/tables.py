@@ -1,99 +1,140 @@
-"""Incremental tables in an output folder: logs that take each key once, and upserted tables."""
+"""Incremental tables in an output folder: logs that take each key once, and upserted tables.
+
+Each change also commits a small JSON list of the table's Parquet folders. The cost of a
+micro-batch therefore doesn't grow with the number of versions that came before it.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from jamcast.operators.joins import having_key_in
 from jamcast.storage.outputs import OutputFolder, Version
 from jamcast.storage.scratch import Measured, pin
 
-COMPACT_AFTER_CHANGE_SETS = 50
+MAX_CHANGE_SETS = 32
+# A new full copy is written once the changed rows reach this share of the table.
+REWRITE_AT_SHARE = 0.2
 
 
-def not_yet_logged(rows: DataFrame, key: str, folder: OutputFolder, *parts: str) -> Measured:
-    """One row for each key that none of the log ``parts`` holds; rows of equal key are copies.
+@dataclass(frozen=True)
+class _Table:
+    folder: OutputFolder
+    name: str
+    key: str
 
-    The log itself is the memory of what was seen, so a repeat is recognised however late it comes
-    and no streaming state grows. The figures ``low`` and ``high`` give the range of the new keys.
-    """
-    key_range = {"low": F.min(key), "high": F.max(key)}
-    arrived = pin(rows.dropDuplicates([key]), **key_range)
-    logs = [folder.read_all(part, rows.select(key).schema) for part in parts if folder.find(part)]
-    if not logs or not arrived.rows:
-        return arrived
-    fresh = arrived.frame
-    for log in logs:
-        fresh = fresh.join(in_key_range(log, key, arrived), key, "left_anti")
-    return pin(fresh.select(rows.columns), **key_range)
+    def exists(self) -> bool:
+        """Whether anything, even no rows, was ever committed."""
+        return self.folder.find(f"{self.name}.json") is not None
 
+    def _contents(self) -> dict:
+        return self.folder.latest(f"{self.name}.json").read_json(f"{self.name}.json")
 
-def in_key_range(log: DataFrame, key: str, batch: Measured) -> DataFrame:
-    """The log's rows that could share a key with the batch; Parquet statistics skip the others."""
-    return log.where(F.col(key).between(batch.figures["low"], batch.figures["high"]))
+    def _record(self, version: Version, schema: StructType, **contents: object) -> None:
+        version.write_json(f"{self.name}.json", {"schema": schema.jsonValue(), **contents})
 
+    def _scan(self, contents: dict, paths: list[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(StructType.fromJson(contents["schema"]))
+        return reader.parquet(*[f"{self.folder.root}/{path}" for path in paths])
 
-@dataclass(frozen=True)
-class KeyedTable:
+
+class Log(_Table):
+    """An append-only table with one row per whole-number key.
+
+    The log itself is the memory of what was seen, so a repeat is recognised however late it comes.
+    Only the appended segments whose key range overlaps a batch are read to check it.
+    """
+
+    def read(self) -> DataFrame:
+        """All committed rows."""
+        contents = self._contents()
+        return self._scan(contents, list(contents["segments"]))
+
+    def near(self, batch: Measured) -> DataFrame:
+        """The committed rows whose key lies within the range of a ``keyed_batch``."""
+        contents, low, high = self._contents(), batch.figures["low"], batch.figures["high"]
+        segments = contents["segments"].items() if batch.rows else ()
+        overlapping = [path for path, (first, last) in segments if first <= high and low <= last]
+        return self._scan(contents, overlapping).where(F.col(self.key).between(low, high))
+
+    def unseen(self, batch: Measured) -> Measured:
+        """The rows of a ``keyed_batch`` whose key isn't in the log."""
+        if not batch.rows or not self.exists():
+            return batch
+        fresh = batch.frame.join(self.near(batch), self.key, "left_anti")
+        return _with_key_range(fresh.select(batch.frame.columns), self.key)
+
+    def append(self, version: Version, rows: DataFrame, *sources: Measured) -> None:
+        """Add rows once ``version`` commits. Their keys must come from the ``sources`` batches."""
+        segments = self._contents()["segments"] if self.exists() else {}
+        ends = [batch.figures[end] for batch in sources if batch.rows for end in ("low", "high")]
+        if ends:
+            version.write(self.name, rows)
+            segments[f"{version.name}/{self.name}"] = (min(ends), max(ends))
+        self._record(version, rows.schema, segments=segments)
+
+
+class KeyedTable(_Table):
     """One row per key, stored as a full copy plus the rows that changed since.
 
-    An upsert writes only the changed rows. Every ``compact_after`` upserts, a new full copy is
-    written instead, which keeps reads cheap.
+    An upsert writes only the changed rows. Now and then the change sets are merged into one, and
+    only when that has grown large is the whole table written anew.
     """
 
-    folder: OutputFolder
-    part: str
-    key: str
-    compact_after: int = COMPACT_AFTER_CHANGE_SETS
+    def read(self, keys: Measured | None = None) -> DataFrame:
+        """The committed rows; with ``keys``, only those whose key occurs there."""
 
-    def exists(self) -> bool:
-        """Whether a full copy was ever committed."""
-        return self.folder.find(self.part) is not None
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else having_key_in(rows, keys, self.key)
 
-    def read(self) -> DataFrame:
-        """The committed rows."""
-        full_copy, change_sets = self._current()
-        rows = full_copy.read(self.part)
-        if not change_sets:
-            return rows
-        # Version folders sort by age, so the greatest file path holds a key's newest row.
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_file"))
-        changes = (
-            self.folder.spark.read.schema(rows.schema)
-            .parquet(*[version.path(self._changes) for version in change_sets])
-            .withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .select(rows.columns)
-        )
-        return self._overlay(rows, changes)
+        contents = self._contents()
+        full_copy = wanted(self._scan(contents, [contents["full_copy"]]))
+        if not contents["changes"]:
+            return full_copy
+        change_sets = wanted(self._change_sets(contents, contents["changes"]))
+        return self._overlay(full_copy, self._newest(change_sets))
 
     def replace(self, version: Version, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table once ``version`` commits; returns them as stored."""
-        return version.write(self.part, rows)
+        stored = version.write(self.name, rows)
+        self._record(version, rows.schema, full_copy=f"{version.name}/{self.name}", changes=[])
+        return stored
 
-    def upsert(self, version: Version, changes: DataFrame) -> DataFrame:
+    def upsert(self, version: Version, rows: DataFrame) -> DataFrame:
         """Insert or replace the given rows once ``version`` commits; returns them as stored."""
-        stored = version.write(self._changes, changes)
-        _, change_sets = self._current()
-        if len(change_sets) + 1 >= self.compact_after:
-            self.replace(version, self._overlay(self.read(), stored))
+        contents = self._contents()
+        stored = version.write(f"{self.name}_changes", rows)
+        changes = [*contents["changes"], f"{version.name}/{self.name}_changes"]
+        if len(changes) > MAX_CHANGE_SETS:
+            change_sets = self._change_sets(contents, changes)
+            merged = version.write(f"{self.name}_merged", self._newest(change_sets))
+            changes = [f"{version.name}/{self.name}_merged"]
+            full_copy = self._scan(contents, [contents["full_copy"]])
+            if merged.count() >= REWRITE_AT_SHARE * full_copy.count():
+                self.replace(version, self._overlay(full_copy, merged))
+                return stored
+        self._record(version, rows.schema, full_copy=contents["full_copy"], changes=changes)
         return stored
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.part}_changes"
+    def _change_sets(self, contents: dict, paths: list[str]) -> DataFrame:
+        return self._scan(contents, paths).withColumn("_file", F.col("_metadata.file_path"))
 
-    def _current(self) -> tuple[Version, list[Version]]:
-        full_copy = self.folder.latest(self.part)
-        change_sets = []
-        for version in self.folder.versions():
-            if version == full_copy:
-                break
-            if version.has(self._changes):
-                change_sets.append(version)
-        return full_copy, change_sets
+    def _newest(self, change_sets: DataFrame) -> DataFrame:
+        # Version folders sort by age, so the greatest file path holds a key's newest row.
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_file")))
+        return change_sets.withColumn("_age", age).where("_age = 1").drop("_age", "_file")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         kept = rows.join(changes.select(self.key), self.key, "left_anti")
         return kept.unionByName(changes).select(rows.columns)
+
+
+def keyed_batch(rows: DataFrame, key: str) -> Measured:
+    """Arrived rows ready for a log: copies of a row only once, and the range of their keys."""
+    return _with_key_range(rows.dropDuplicates([key]), key)
+
+
+def _with_key_range(rows: DataFrame, key: str) -> Measured:
+    return pin(rows, low=F.min(key), high=F.max(key))

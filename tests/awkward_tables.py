@@ -46,7 +46,7 @@ COORDINATES = [None, NAN, 0.0, -0.0, 14.5, 14.50001, 68.25, -3.0, INFINITY, 1e10
 
 VALUES = {
     "event_type": [None, "planned", "Planned", "unplanned", "unknown", ""],
-    "event_cause": [None, " ", "accident", " ACCIDENT\t", "\xa0Protest　", "DÉBRIS", "test_demo"],
+    "event_cause": [None, " ", "accident", " ACCIDENT\t", "\xa0Protest\u3000", "DÉBRIS", "test_demo"],
     "priority": [None, "High", "High", "high", "Low"],
     "status": [None, "closed", "closed", "resolved", "Closed", "active"],
     "requires_road_closure": [None, False, False, False, True],
@@ -102,7 +102,7 @@ def build() -> dict[str, list[dict]]:
     updates = [
         row(draw.choice(any_id)) | {"update_id": number, "received_at": moment()} for number in range(200)
     ]
-    exports = [None, "", "﻿", "\r\n\n", "id,zone", "zone\nNorth\n", 'id\n""\n \nNA\nnone']
+    exports = [None, "", "\ufeff", "\r\n\n", "id,zone", "zone\nNorth\n", 'id\n""\n \nNA\nnone']
     exports += [_csv_file(draw, [row(draw.choice(any_id)) for _ in range(8)] * 2) for _ in range(10)]
     bodies = [_body(draw, row(None)) for _ in range(200)] + BAD_BODIES
     scores = [
@@ -167,7 +167,7 @@ def _body(draw: random.Random, row: dict) -> str:
 def _csv_file(draw: random.Random, rows: list[dict]) -> str:
     header = draw.sample([*INCIDENT_COLUMNS, "shift_code", "Zone"], draw.randrange(30, 34))
     text = io.StringIO(newline="")
-    text.write(draw.choice(["", "﻿"]))
+    text.write(draw.choice(["", "\ufeff"]))
     quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(text, quoting=quoting, lineterminator="\r\n")
     writer.writerow(header)

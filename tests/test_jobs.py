@@ -49,7 +49,7 @@ def test_a_run_that_fails_late_leaves_the_earlier_outputs(
     def fail(*_):
         raise OSError("disk full")
 
-    monkeypatch.setattr(training, "write_index", fail)
+    monkeypatch.setattr(SimilarityIndex, "rebuild", fail)
     with pytest.raises(OSError, match="disk full"):
         training.train_and_publish(spark, table_path(awkward_dir, "incidents"), published, QUICK)
     assert_same_rows(counts(training.run_summary(spark, published)), run_sql(COUNTS, small_dir))

@@ -109,8 +109,10 @@ def test_streamed_answers_equal_batch_answers(spark, feed, tmp_path):
     feed.run(lambda requests: start_scoring(requests, scorer, feed.output), "predict_requests")
     batch_dir = str(tmp_path / "batch")
     scorer.answer(read_table(spark, feed.data_dir, "predict_requests"), batch_dir)
-    assert_same_rows(*[scoring.stored_answers(spark, it).drop("scored_at") for it in (feed.output, batch_dir)])
-    rejected = f"SELECT request_id, outcome AS reason FROM ({requests_sql.REQUEST_VALIDATION}) WHERE NOT is_accepted"
+    streamed, in_one_go = (scoring.stored_answers(spark, it) for it in (feed.output, batch_dir))
+    assert_same_rows(streamed.drop("scored_at"), in_one_go.drop("scored_at"))
+    rejected = f"""SELECT request_id, outcome AS reason
+        FROM ({requests_sql.REQUEST_VALIDATION}) WHERE NOT is_accepted"""
     stored = scoring.stored_rejections(spark, feed.output).select("request_id", "reason")
     assert_same_rows(stored, run_sql(rejected, feed.data_dir))
 
