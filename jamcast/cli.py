@@ -41,7 +41,7 @@ OPTIONS = {
 
 
 def train(spark: SparkSession, incidents: str, published: str) -> DataFrame:
-    """Judge and refit the models; publish them with their state, the reports and the index."""
+    """Evaluate and refit the models; publish them with their state, the reports and the index."""
     return training.train_and_publish(spark, incidents, published)
 
 

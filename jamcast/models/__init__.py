@@ -1 +1 @@
-"""The congestion classifier: three MLlib members, their vote, and experiments that judge it."""
+"""The congestion classifier: three MLlib members, their vote, and experiments that evaluate it."""

@@ -7,11 +7,12 @@ from jamcast.functions import levels
 from jamcast.functions.times import utc_date
 from jamcast.functions.values import percent
 from jamcast.operators import metrics
-from jamcast.operators.recommendations import usable_scores
+from jamcast.operators.recommendations import usable_scores, vote, with_verdict
 from jamcast.operators.shaping import stack_groupings
 
 SEGMENT_COLUMNS = ("event_cause", "corridor", "zone", "police_station")
 WEIGHT_STEPS = 10
+BAND_PCT = 10
 
 _TENTHS = ("tenths_a", "tenths_b", "tenths_c")
 
@@ -102,12 +103,7 @@ def rank_vote_weights(scores: DataFrame, feedback: DataFrame) -> DataFrame:
         for a in range(WEIGHT_STEPS + 1)
         for b in range(WEIGHT_STEPS + 1 - a)
     )
-    cases = (
-        distinct_posts(feedback.where(f"actual_level IN {levels.LEVELS}"), "request_id")
-        .groupBy("request_id", "actual_level")
-        .agg(F.count("*").alias("posts"))
-        .join(usable_scores(scores.drop("scored_at")), "request_id")
-    )
+    cases = _posts_per_actual_level(feedback).join(usable_scores(scores.drop("scored_at")), "request_id")
     # A row without posts keeps every weighting in the result when there are no cases.
     no_case = scores.sparkSession.sql("SELECT 0L AS posts")
     voted = (
@@ -129,5 +125,26 @@ def rank_vote_weights(scores: DataFrame, feedback: DataFrame) -> DataFrame:
     )
 
 
+def confidence_calibration(scores: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Per voted level and band of confidence: the confidence shown, and how often it came true."""
+    band = f"int(least(floor(confidence_pct / {BAND_PCT}) * {BAND_PCT}, {100 - BAND_PCT}))"
+    return (
+        _posts_per_actual_level(feedback)
+        .join(with_verdict(vote(scores)), "request_id")
+        .groupBy("congestion_level", F.expr(band).alias("band_from_pct"))
+        .agg(
+            F.expr("sum(posts) AS cases"),
+            F.expr("sum(confidence_pct * posts) / sum(posts) AS mean_confidence_pct"),
+            F.expr("100 * sum(if(actual_level = congestion_level, posts, 0)) / sum(posts) AS right_pct"),
+        )
+    )
+
+
+def _posts_per_actual_level(feedback: DataFrame) -> DataFrame:
+    """At most three rows per request, however many posts it draws."""
+    usable = distinct_posts(feedback.where(f"actual_level IN {levels.LEVELS}"), "request_id")
+    return usable.groupBy("request_id", "actual_level").agg(F.count("*").alias("posts"))
+
+
 def _tally() -> list[Column]:
     return [F.count("*").alias("total"), F.count_if(prediction_correct()).alias("correct")]

@@ -26,6 +26,9 @@ REPORT_COLUMNS = (
     "start_datetime",
 )
 
+# Squares of about a kilometre.
+MAP_CELLS_PER_DEGREE = 100
+
 
 def events_by_cause(labelled: DataFrame) -> DataFrame:
     """Incidents per cause, most frequent first."""
@@ -97,6 +100,29 @@ def hotspots(labelled: DataFrame) -> DataFrame:
     )
 
 
+def hotspot_grid(labelled: DataFrame, cells_per_degree: int = MAP_CELLS_PER_DEGREE) -> DataFrame:
+    """The hotspots summed up per square of the map, for when they are too many to draw one by one.
+
+    A square is named by its south-west corner. Coordinates that lie off the globe are left out.
+    """
+    corner = [
+        F.expr(f"floor({degrees} * {cells_per_degree}) / {cells_per_degree} AS {edge}")
+        for degrees, edge in (("latitude", "south"), ("longitude", "west"))
+    ]
+    return (
+        hotspots(labelled)
+        .where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+        .groupBy(*corner, "event_cause")
+        .agg(F.expr("count(1) AS of_cause"), F.expr("sum(duration_mins) AS minutes"))
+        .groupBy("south", "west")
+        .agg(
+            F.expr("sum(of_cause) AS closures"),
+            F.expr("round(sum(minutes), 1) AS closed_mins"),
+            F.expr("min_by(event_cause, (-of_cause, event_cause)) AS main_cause"),
+        )
+    )
+
+
 def dashboard_summary(labelled: DataFrame) -> DataFrame:
     """The seven headline figures, in one row."""
     middle = exact_quantiles(labelled, [], "duration_mins", {"median": 0.5}).collect()

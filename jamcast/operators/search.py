@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jamcast.operators.joins import having_key_in, join_measured
 from jamcast.operators.ranking import with_sort_order
 from jamcast.operators.shaping import collapse_copies, stack_groupings
+from jamcast.session import run_concurrently
 from jamcast.sources.schemas import SEARCH_FIELDS, TABLES
 from jamcast.storage.scratch import Measured, pin, stage
 
@@ -158,14 +159,16 @@ class _Filters:
     @classmethod
     def of(cls, searches: DataFrame, incidents: DataFrame) -> Self:
         distinct = searches.select(*_FILTER).distinct()
-        numbered = pin(distinct.withColumn("filter_id", F.monotonically_increasing_id()))
+        numbered, combinations = run_concurrently(
+            lambda: pin(distinct.withColumn("filter_id", F.monotonically_increasing_id())),
+            lambda: pin(incidents.selectExpr(*_HAS_VALUES).distinct()),
+        )
         blanked = [
             f"if(shape & {1 << bit} = 0, '', has_{field}) AS wanted_{field}"
             for bit, field in enumerate(SEARCH_FIELDS)
         ]
         offers = (
-            incidents.selectExpr(*_HAS_VALUES)
-            .distinct()
+            combinations.spread()
             .selectExpr("*", f"explode(sequence(0, {(1 << len(SEARCH_FIELDS)) - 1})) AS shape")
             .selectExpr("*", *blanked)
         )
@@ -206,8 +209,10 @@ def parse_searches(searches: DataFrame) -> DataFrame:
 
 def search_totals(cleaned: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search's number of matches and of pages; null for an invalid search."""
-    parsed = pin(parse_searches(searches)).frame
-    kinds = pin(collapse_copies(cleaned.select(*SEARCH_FIELDS))).frame
+    parsed, kinds = run_concurrently(
+        lambda: pin(parse_searches(searches)).frame,
+        lambda: pin(collapse_copies(cleaned.select(*SEARCH_FIELDS))).frame,
+    )
     filters = _Filters.of(parsed.where("is_valid"), kinds)
     return (
         filters.with_totals(parsed, filters.matches(kinds))

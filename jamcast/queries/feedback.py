@@ -44,5 +44,11 @@ def vote_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback.rank_vote_weights(scores, _posts(spark, data_dir))
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the confidence shown to dispatchers matches how often the voted level came true."""
+    scores = read_table(spark, data_dir, "member_scores")
+    return feedback.confidence_calibration(scores, _posts(spark, data_dir))
+
+
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "officer_feedback")

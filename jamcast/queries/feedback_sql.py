@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of ``jamcast.queries.feedback``."""
 
 from jamcast.queries.inputs_sql import EVENTS, LEVEL_LABELS, each, tenths
-from jamcast.queries.requests_sql import USABLE_SCORES, voting
+from jamcast.queries.requests_sql import USABLE_SCORES, VOTES, voting
 
 POSTS = """
 posts AS (
@@ -81,3 +81,10 @@ FROM (SELECT tenths_a, tenths_b, tenths_c, count(post_id) AS cases,
              coalesce(avg((congestion_level = actual_level)::INT), 0) AS accuracy,
              ({each(_CLASS_F1, ["0", "1", "2"], " + ")}) / 3 AS macro_f1
       FROM voted GROUP BY ALL)"""
+
+CONFIDENCE_CALIBRATION = f"""
+WITH {POSTS}, {VOTES}
+SELECT congestion_level, least(floor(confidence_pct / 10) * 10, 90)::INT AS band_from_pct,
+       count(*) AS cases, avg(confidence_pct) AS mean_confidence_pct,
+       avg(if(actual_level = congestion_level, 100, 0)) AS right_pct
+FROM posts JOIN votes USING (request_id) WHERE actual_level IN (0, 1, 2) GROUP BY ALL"""

@@ -57,6 +57,11 @@ def hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hotspots(inputs.timed(spark, data_dir))
 
 
+def hotspot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotspots per square of the map: how many, how long in all, and their main cause."""
+    return reports.hotspot_grid(inputs.timed(spark, data_dir))
+
+
 def congestion_by_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corridors ranked by their share of High incidents."""
     return reports.congestion_by_corridor(inputs.labelled(spark, data_dir, "corridor"))

@@ -67,6 +67,15 @@ EVENTS_BY_CORPORATION = f"WITH {LABELLED} {_BY_CORPORATION}"
 DASHBOARD_SUMMARY = f"WITH {LABELLED} {_SUMMARY}"
 ANALYTICS_PUBLISH = f"WITH {LABELLED} {_FIGURES}"
 
+HOTSPOT_GRID = f"""
+WITH {LABELLED}
+SELECT south, west, count(*) AS closures, round(sum(duration_mins), 1) AS closed_mins,
+       first(event_cause ORDER BY of_cause DESC, event_cause) AS main_cause
+FROM (SELECT *, floor(latitude * 100) / 100 AS south, floor(longitude * 100) / 100 AS west,
+             count(*) OVER (PARTITION BY south, west, event_cause) AS of_cause
+      FROM ({_HOTSPOTS}) WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)
+GROUP BY south, west"""
+
 ANALYTICS_REFRESH = f"""
 WITH {LABELLED}, {MERGED},
 relabelled AS (SELECT *, {target()} AS target FROM ({cleaning("merged")}) WHERE duration_mins > 0)

@@ -28,7 +28,7 @@ def voting(a: str, b: str, c: str) -> str:
          WHEN p_medium + 1e-12 >= p_high THEN 1 ELSE 2 END AS congestion_level"""
 
 
-_VOTES = f"""{USABLE_SCORES},
+VOTES = f"""{USABLE_SCORES},
 votes AS (
     SELECT request_id, {voting("0.3", "0.4", "0.3")},
            {LEVEL_LABELS}[congestion_level + 1] AS congestion_label,
@@ -46,7 +46,7 @@ advised AS (
         || if(isodow(local_start) > 5, ['📆 Weekend — higher civilian traffic'], []) AS alerts
     FROM posted LEFT JOIN diversions USING (corridor))"""
 
-PLANS = f"""{_ADVISED}, {_VOTES},
+PLANS = f"""{_ADVISED}, {VOTES},
 plans AS (
     SELECT *, local_start::DATE AS start_date, congestion_level * 2 AS barricades_recommended,
         [[2, 2, 2, 2, 3], [6, 6, 6, 8, 10], [14, 14, 14, 18, 23]]
@@ -71,7 +71,7 @@ SELECT column_name, value, count(*) AS requests, count(*) / (SELECT count(*) FRO
 FROM ({each(_SENT_VALUE, CATEGORY_COLUMNS, " UNION ALL ")})
 ANTI JOIN categories USING (column_name, value) GROUP BY column_name, value"""
 
-SOFT_VOTE = f"WITH {_VOTES} SELECT * EXCLUDE (scored_at) FROM votes"
+SOFT_VOTE = f"WITH {VOTES} SELECT * EXCLUDE (scored_at) FROM votes"
 
 REQUEST_ALERTS = f"WITH {_ADVISED} SELECT request_id, corridor, alerts, diversion_routes FROM advised"
 

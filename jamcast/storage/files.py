@@ -21,7 +21,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    # Joined inside the JVM, since a round trip per entry is slow for a folder of many versions.
+    # Joined inside the JVM, since a call per entry is slow for a folder of many versions.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
     joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return sorted(child.rpartition("/")[2] for child in joined.splitlines())

@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Adaptive execution packs a table under this size into very few tasks, whatever work is to come.
+SMALL_BYTES = 32 << 20
+MIN_ROWS_PER_TASK = 1000
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -31,6 +35,12 @@ class Measured:
         """Some of the rows and columns. The figures of the whole remain as upper bounds."""
         return replace(self, frame=self.frame.where(condition).selectExpr(*(columns or ["*"])))
 
+    def spread(self) -> DataFrame:
+        """The rows for costly per-row work. A small table is dealt out to all cores first."""
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        tasks = min(self.rows // MIN_ROWS_PER_TASK, cores)
+        return self.frame.repartition(tasks) if tasks > 1 and self.size_bytes < SMALL_BYTES else self.frame
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
