@@ -116,7 +116,7 @@ class FittedState:
         for grouping in dict.fromkeys(lookup.grouping for lookup in wanted.values()):
             keys = dict(zip(GROUP_KEY[1:], map(F.expr, _GROUPINGS[grouping])))
             values = [f"{it.value} AS {name}" for name, it in wanted.items() if it.grouping == grouping]
-            table = self.groups.part(f"grouping = '{grouping}'", *keys, *values)
+            table = self.groups.part(*keys, *values, where=f"grouping = '{grouping}'")
             joined = join_measured(joined.withColumns(keys), table, list(keys))
         filled = [f"coalesce({name}, {lookup.unseen}) AS {name}" for name, lookup in wanted.items()]
         return joined.selectExpr(*[f"`{name}`" for name in events.columns], *filled)

@@ -163,5 +163,5 @@ def _pin_brackets(brackets: DataFrame) -> Measured:
 
 
 def _inside(values: DataFrame, keys: Sequence[str], brackets: Measured, which: str) -> DataFrame:
-    joined = join_measured(values, brackets.part(which), [*keys, "_slot"], "inner")
+    joined = join_measured(values, brackets.part(where=which), [*keys, "_slot"], "inner")
     return joined.where("_value BETWEEN _low AND _high")

@@ -31,9 +31,9 @@ class Measured:
         """About how much memory the rows take, uncompressed."""
         return self.figures["size_bytes"] or 0
 
-    def part(self, condition: str, *columns: str) -> Self:
+    def part(self, *columns: str, where: str = "true") -> Self:
         """Some of the rows and columns. The figures of the whole remain as upper bounds."""
-        return replace(self, frame=self.frame.where(condition).selectExpr(*(columns or ["*"])))
+        return replace(self, frame=self.frame.where(where).selectExpr(*(columns or ["*"])))
 
     def spread(self) -> DataFrame:
         """The rows for costly per-row work. A small table is dealt out to all cores first."""
@@ -45,7 +45,8 @@ class Measured:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Spark itself creates it when the setting is given at start-up. Only a local session may leave
+    the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:

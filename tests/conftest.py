@@ -58,7 +58,8 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 8)
     monkeypatch.setattr(neighbours, "SAMPLE_PER_CELL", 4)
     monkeypatch.setattr(neighbours, "SAMPLE_PER_TASK", 32)
-    monkeypatch.setattr(neighbours, "VISITORS_PER_SHARE", 30)
+    monkeypatch.setattr(neighbours, "MAX_SHARE_ROWS", 30)
+    monkeypatch.setattr(neighbours, "MIN_POINTS_FOR_EXTENTS", 1)
     scattered = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -64,6 +64,17 @@ def test_a_register_without_a_required_column_is_refused(spark, small_dir, tmp_p
         training.train_and_publish(spark, path, str(tmp_path / "published"))
 
 
+def test_a_service_can_start_without_a_history_but_never_returns_to_that(
+    spark, empty_dir, small_dir, tmp_path
+):
+    nothing, folder = table_path(empty_dir, "incidents"), str(tmp_path)
+    assert training.train_and_publish(spark, nothing, folder).first().training_rows == 0
+    scorer = scoring.Scorer.load(folder, read_table(spark, small_dir, "diversions"))
+    assert scorer.plan(inputs.events(spark, small_dir)).select("confidence_pct").first()[0] == 33.3
+    with pytest.raises(training.NoHistoryError):
+        training.train_and_publish(spark, nothing, folder)
+
+
 @pytest.mark.parametrize("query", [models.score_requests, streams.score_requests_stream])
 def test_answers_beat_any_constant_level(spark, sample_dir, query):
     answers = query(spark, sample_dir).toArrow()

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from jamcast.functions.levels import LEVEL_PROBABILITIES, MEMBER_PROBABILITIES
-from jamcast.models.examples import Examples, NoExamplesError
+from jamcast.models.examples import Examples
 from jamcast.models.forecaster import Forecaster, training_vectors
 from jamcast.operators.cleaning import clean
 from jamcast.operators.feature_table import TrainingData
@@ -161,6 +161,15 @@ def test_a_history_of_one_incident_still_gives_three_probabilities(spark, closur
     assert rows[0].predicted == level
 
 
-def test_training_on_nothing_says_so(spark, empty_dir):
-    with pytest.raises(NoExamplesError):
-        Forecaster.train(inputs.training_data(spark, empty_dir))
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (models.boosted_member_holdout, 0),
+        (models.ensemble_cross_validation, 0),
+        (models.ensemble_refit_reload, 0),
+        (models.ensemble_holdout_report, 6),
+        (models.feature_group_ablation, 8),
+    ],
+)
+def test_experiments_without_a_history(spark, empty_dir, query, rows):
+    assert len(query(spark, empty_dir).collect()) == rows
