@@ -78,7 +78,7 @@ FITTED_STATISTICS = tuple(name for name in _LOOKUPS if name not in FITTED_CODES)
 class FittedState:
     """The thresholds, and one row per group with its code, class counts and median duration.
 
-    The groups stay a distributed table. They are broadcast only while they are measured small.
+    The groups stay a distributed table. A grouping is broadcast only if it is measured to be small.
     """
 
     thresholds: Thresholds
@@ -93,7 +93,7 @@ class FittedState:
             lambda: stats.with_codes(stats.group_classes(labelled, _GROUPINGS)),
             lambda: pin(stats.group_medians(labelled, with_median, max_rows=history.count)),
         )
-        return cls(history.thresholds, pin(join_measured(counts, medians, [*GROUP_KEY, "events"])))
+        return cls(history.thresholds, _measured(join_measured(counts, medians, [*GROUP_KEY, "events"])))
 
     @classmethod
     def load(cls, version: Version) -> Self:
@@ -101,7 +101,7 @@ class FittedState:
         if tuple(version.read_json(FEATURES_FILE)) != FEATURES:
             raise ValueError(f"{version.root} was fitted for another list of features")
         thresholds = Thresholds.load(version.spark, version.require(THRESHOLDS_FILE))
-        return cls(thresholds, pin(version.read(GROUPS_TABLE)))
+        return cls(thresholds, _measured(version.read(GROUPS_TABLE)))
 
     def save(self, version: Version) -> None:
         """Write the thresholds, the feature order and the groups."""
@@ -116,7 +116,8 @@ class FittedState:
         for grouping in dict.fromkeys(lookup.grouping for lookup in wanted.values()):
             keys = dict(zip(GROUP_KEY[1:], map(F.expr, _GROUPINGS[grouping])))
             values = [f"{it.value} AS {name}" for name, it in wanted.items() if it.grouping == grouping]
-            table = self.groups.part(*keys, *values, where=f"grouping = '{grouping}'")
+            rows = self.groups.frame.where(f"grouping = '{grouping}'").selectExpr(*keys, *values)
+            table = Measured(rows, {"size_bytes": self.groups.figures[grouping]})
             joined = join_measured(joined.withColumns(keys), table, list(keys))
         filled = [f"coalesce({name}, {lookup.unseen}) AS {name}" for name, lookup in wanted.items()]
         return joined.selectExpr(*[f"`{name}`" for name in events.columns], *filled)
@@ -145,26 +146,21 @@ class FittedState:
                 f"'{kind}' AS kind", f"{name} AS name", "key1", "key2", f"double({number}) AS number"
             )
 
-        constants = [("threshold", name, value) for name, value in vars(self.thresholds).items()]
-        constants += [("feature", name, position) for position, name in enumerate(FEATURES)]
-        rows = ", ".join(
-            f"('{kind}', '{name}', '', '', {'NULL' if number is None else f'{number!r}D'})"
-            for kind, name, number in constants
-        )
-        return reduce(
-            DataFrame.union,
-            [
-                listed("code", "grouping", "code", stats.CATEGORY_COLUMNS),
-                listed("load", "grouping", "events", stats.LOAD_COLUMNS),
-                listed("high_rate", "grouping", HIGH_RATE, stats.HIGH_RATE_COLUMNS),
-                *[
-                    listed("median", f"'{name}'", "median_mins", [grouping])
-                    for grouping, name in _WITH_MEDIAN.items()
-                ],
-                *[
-                    listed("class_rate", f"'{name}'", rate, ["event_cause"])
-                    for name, rate in CLASS_RATES.items()
-                ],
-                self.groups.frame.sparkSession.sql(f"VALUES {rows}"),
-            ],
-        )
+        constants = [("threshold", name, "", "", value) for name, value in vars(self.thresholds).items()]
+        constants += [("feature", name, "", "", float(place)) for place, name in enumerate(FEATURES)]
+        fitted = [
+            listed("code", "grouping", "code", stats.CATEGORY_COLUMNS),
+            listed("load", "grouping", "events", stats.LOAD_COLUMNS),
+            listed("high_rate", "grouping", HIGH_RATE, stats.HIGH_RATE_COLUMNS),
+            *[listed("median", f"'{name}'", "median_mins", [of]) for of, name in _WITH_MEDIAN.items()],
+            *[listed("class_rate", f"'{name}'", rate, ["event_cause"]) for name, rate in CLASS_RATES.items()],
+        ]
+        schema = "kind string, name string, key1 string, key2 string, number double"
+        listed_constants = self.groups.frame.sparkSession.createDataFrame(constants, schema)
+        return reduce(DataFrame.union, fitted, listed_constants)
+
+
+def _measured(groups: DataFrame) -> Measured:
+    """Pin the groups, taking the bytes of each grouping as a figure of that name."""
+    row_bytes = f"octet_length(key1 || key2) + {8 * len(groups.columns)}"
+    return pin(groups, **{it: F.expr(f"sum(if(grouping = '{it}', {row_bytes}, 0))") for it in _GROUPINGS})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jamcast.operators.joins import join_measured
 from jamcast.storage.scratch import Measured, pin
 
-ONE_TASK_BYTES = 32 << 20
+ONE_TASK_BYTES = 8 << 20
 
 
 def with_row_number(

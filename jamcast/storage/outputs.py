@@ -86,15 +86,19 @@ class OutputFolder:
         """Open the next version. It becomes visible if the block ends without an error."""
         names = self._names()
         number = int(names[-1][1:]) + 1 if names else 1
-        version = Version(self.spark, f"{self.root}/v{number:08d}")
+        version = self.version(f"v{number:08d}")
         files.create(self.spark, version.path(STARTED_MARKER))
         yield version
         files.create(self.spark, version.path(COMPLETE_MARKER))
 
+    def version(self, name: str) -> Version:
+        """The version of the given name."""
+        return Version(self.spark, f"{self.root}/{name}")
+
     def versions(self, part: str) -> Iterator[Version]:
         """The complete versions that hold the part, newest first."""
         for name in reversed(self._names()):
-            version = Version(self.spark, f"{self.root}/{name}")
+            version = self.version(name)
             if version.has(part) and version.has(COMPLETE_MARKER):
                 yield version
 

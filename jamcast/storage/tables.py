@@ -1,9 +1,11 @@
 """Incremental tables in an output folder: logs that take each key once, and upserted tables.
 
-Each change also commits a small JSON list of the table's Parquet folders. The cost of a
-micro-batch therefore doesn't grow with the number of versions that came before it.
+Each change also commits a small JSON list of the table's Parquet folders. A micro-batch
+therefore needn't open the versions that came before it.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +16,7 @@ from jamcast.operators.joins import having_key_in
 from jamcast.storage.outputs import OutputFolder, Version
 from jamcast.storage.scratch import Measured, pin
 
+MAX_LISTED_SEGMENTS = 256
 MAX_CHANGE_SETS = 32
 # A new full copy is written once the changed rows reach this share of the table.
 REWRITE_AT_SHARE = 0.2
@@ -27,13 +30,17 @@ class _Table:
 
     def exists(self) -> bool:
         """Whether anything, even no rows, was ever committed."""
-        return self.folder.find(f"{self.name}.json") is not None
+        return self.folder.find(self._list_file) is not None
+
+    @property
+    def _list_file(self) -> str:
+        return f"{self.name}.json"
 
     def _contents(self) -> dict:
-        return self.folder.latest(f"{self.name}.json").read_json(f"{self.name}.json")
+        return self.folder.latest(self._list_file).read_json(self._list_file)
 
     def _record(self, version: Version, schema: StructType, **contents: object) -> None:
-        version.write_json(f"{self.name}.json", {"schema": schema.jsonValue(), **contents})
+        version.write_json(self._list_file, {"schema": schema.jsonValue(), **contents})
 
     def _scan(self, contents: dict, paths: list[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(contents["schema"]))
@@ -50,13 +57,12 @@ class Log(_Table):
     def read(self) -> DataFrame:
         """All committed rows."""
         contents = self._contents()
-        return self._scan(contents, list(contents["segments"]))
+        return self._scan(contents, list(self._segments(contents, -math.inf, math.inf)))
 
     def near(self, batch: Measured) -> DataFrame:
         """The committed rows whose key lies within the range of a ``keyed_batch``."""
         contents, low, high = self._contents(), batch.figures["low"], batch.figures["high"]
-        segments = contents["segments"].items() if batch.rows else ()
-        overlapping = [path for path, (first, last) in segments if first <= high and low <= last]
+        overlapping = list(self._segments(contents, low, high)) if batch.rows else []
         return self._scan(contents, overlapping).where(F.col(self.key).between(low, high))
 
     def unseen(self, batch: Measured) -> Measured:
@@ -68,12 +74,26 @@ class Log(_Table):
 
     def append(self, version: Version, rows: DataFrame, *sources: Measured) -> None:
         """Add rows once ``version`` commits. Their keys must come from the ``sources`` batches."""
-        segments = self._contents()["segments"] if self.exists() else {}
+        last = self.folder.find(self._list_file)
+        contents = last.read_json(self._list_file) if last else {"segments": {}, "full_lists": {}}
+        segments, full_lists = contents["segments"], contents["full_lists"]
+        if len(segments) >= MAX_LISTED_SEGMENTS:
+            # A full list is only referred to from now on, not copied into every later version.
+            lows, highs = zip(*segments.values())
+            segments, full_lists = {}, full_lists | {last.name: (min(lows), max(highs))}
         ends = [batch.figures[end] for batch in sources if batch.rows for end in ("low", "high")]
         if ends:
             version.write(self.name, rows)
             segments[f"{version.name}/{self.name}"] = (min(ends), max(ends))
-        self._record(version, rows.schema, segments=segments)
+        self._record(version, rows.schema, segments=segments, full_lists=full_lists)
+
+    def _segments(self, contents: dict, low: float, high: float) -> Iterator[str]:
+        def overlapping(ranges: dict) -> list[str]:
+            return [name for name, (first, last) in ranges.items() if first <= high and low <= last]
+
+        yield from overlapping(contents["segments"])
+        for name in overlapping(contents["full_lists"]):
+            yield from overlapping(self.folder.version(name).read_json(self._list_file)["segments"])
 
 
 class KeyedTable(_Table):

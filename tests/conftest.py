@@ -7,6 +7,7 @@ import pytest
 
 from jamcast.operators import joins, neighbours, quantiles, ranking, search
 from jamcast.session import build_session
+from jamcast.sources import csv_exports
 from tests import awkward_tables
 from tests.support import settings, write_tables
 
@@ -60,6 +61,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SAMPLE_PER_TASK", 32)
     monkeypatch.setattr(neighbours, "MAX_SHARE_ROWS", 30)
     monkeypatch.setattr(neighbours, "MIN_POINTS_FOR_EXTENTS", 1)
+    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 10)
     scattered = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
