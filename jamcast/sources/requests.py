@@ -51,7 +51,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     parsed = _with_sent_keys(requests).withColumn(
         "sent", F.expr(f"from_json(body, '{sent_schema}', {_STRICT})")
     )
-    return evaluated_once(parsed.withColumn("outcome", F.expr(outcome)), "outcome")
+    return evaluated_once(parsed.withColumn("outcome", F.expr(outcome)), "sent", "sent_keys", "outcome")
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:

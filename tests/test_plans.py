@@ -20,6 +20,11 @@ def test_a_report_reads_and_parses_only_what_it_needs(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("query", [requests.request_defaults, requests.station_staffing_plan])
+def test_a_body_is_parsed_once_to_check_it_and_once_for_its_values(spark, small_dir, query):
+    assert executed_plan(query(spark, small_dir)).count("from_json(") == 2
+
+
 def test_features_of_an_incident_alone_need_no_shuffle(spark, small_dir):
     assert "Exchange" not in executed_plan(features.interaction_features(spark, small_dir))
 
