@@ -8,6 +8,7 @@ from jamcast.functions.times import parse_instant, parse_wall_clock
 from jamcast.operators.cleaning import CATEGORY_DEFAULTS
 from jamcast.operators.shaping import evaluated_once
 from jamcast.sources.schemas import INCIDENT
+from jamcast.storage.scratch import pin
 
 ACCEPTED = "accepted"
 
@@ -92,7 +93,7 @@ def accepted_events(checked: DataFrame) -> DataFrame:
 
 def posted_events(requests: DataFrame) -> DataFrame:
     """One typed event for each accepted request of a log that may hold requests repeatedly."""
-    return accepted_events(check_requests(requests.distinct()))
+    return accepted_events(check_requests(pin(requests.distinct()).spread()))
 
 
 def _with_sent_keys(requests: DataFrame) -> DataFrame:
