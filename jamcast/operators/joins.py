@@ -12,13 +12,18 @@ TABLE_COPIES = 16
 CALL_SALTS = 1024
 
 
+def fits_broadcast(table: Measured) -> bool:
+    """Whether every executor can be given the whole table."""
+    return table.size_bytes <= BROADCAST_BYTES
+
+
 def join_measured(rows: DataFrame, table: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table whose size is known.
 
     A small table is broadcast. A large one is shuffled in several copies, and each input partition
     of ``rows`` uses one of them, which spreads a hot key; adaptive execution splits what remains.
     """
-    if table.size_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(on), how)
     salted = rows.withColumn("_salt", F.spark_partition_id() % TABLE_COPIES)
     copies = table.frame.withColumn("_salt", F.expr(f"explode(sequence(0, {TABLE_COPIES - 1}))"))
@@ -28,7 +33,7 @@ def join_measured(rows: DataFrame, table: Measured, on: Sequence[str], how: str
 def having_key_in(rows: DataFrame, keys: Measured, *on: str) -> DataFrame:
     """The rows whose key occurs in ``keys``; without a shuffle if those are measured to be few."""
     wanted = keys.frame.select(*on)
-    strategy = "broadcast" if keys.size_bytes <= BROADCAST_BYTES else "merge"
+    strategy = "broadcast" if fits_broadcast(keys) else "merge"
     return rows.join(wanted.hint(strategy), list(on), "left_semi")
 
 

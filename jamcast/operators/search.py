@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.operators.joins import having_key_in, join_measured
+from jamcast.operators.joins import answer_calls, fits_broadcast, having_key_in, join_measured
 from jamcast.operators.ranking import with_sort_order
 from jamcast.operators.shaping import collapse_copies, stack_groupings
 from jamcast.session import run_concurrently
@@ -124,13 +124,7 @@ class Listing:
         touched = having_key_in(_by_stretch(blocks), asked_for, *_STRETCH)
         numbered = _numbered(matches, pin(touched.select("filter_id", "block", "before").distinct()))
         shown = pin(having_key_in(_by_stretch(numbered), asked_for, *_STRETCH))
-        pages = pages.withColumnsRenamed({"first_no": "page_first", "last_no": "page_last"})
-        first, last = "greatest(first_no, page_first)", "least(last_no, page_last)"
-        return (
-            join_measured(pages, shown, _STRETCH, "inner")
-            .where(f"{first} <= {last}")
-            .selectExpr("search_id", f"explode(sequence({first}, {last})) AS row_no", *LISTED_COLUMNS)
-        )
+        return _fill(pages, shown)
 
     def _page(self, page: int, page_size: int) -> DataFrame:
         first, last = (page - 1) * page_size + 1, page * page_size
@@ -253,6 +247,18 @@ def _numbered(matches: DataFrame, touched: Measured) -> DataFrame:
     )
 
 
+def _fill(pages: DataFrame, shown: Measured) -> DataFrame:
+    """One row for each row number that a stretch of a page shares with a numbered incident."""
+    pages = pages.withColumnsRenamed({"first_no": "page_first", "last_no": "page_last"})
+    if fits_broadcast(shown):
+        nearby = join_measured(pages, shown, _STRETCH, "inner")
+    else:
+        nearby = answer_calls(pages, "search_id", shown.frame, _STRETCH)
+    row_no = "explode(sequence(greatest(first_no, page_first), least(last_no, page_last))) AS row_no"
+    overlapping = nearby.where("first_no <= page_last AND page_first <= last_no")
+    return overlapping.selectExpr("search_id", row_no, *LISTED_COLUMNS)
+
+
 def _by_stretch(spans: DataFrame) -> DataFrame:
     """Cut spans of row numbers, ``first_no`` to ``last_no``, at the borders of the stretches."""
     first, last = f"first_no DIV {STRETCH_ROWS}", f"last_no DIV {STRETCH_ROWS}"
