@@ -59,17 +59,18 @@ class Log(_Table):
         contents = self._contents()
         return self._scan(contents, list(self._segments(contents, -math.inf, math.inf)))
 
-    def near(self, batch: Measured) -> DataFrame:
-        """The committed rows whose key lies within the range of a ``keyed_batch``."""
+    def sharing_keys(self, batch: Measured) -> DataFrame:
+        """The committed rows whose key occurs in a ``keyed_batch``."""
         contents, low, high = self._contents(), batch.figures["low"], batch.figures["high"]
         overlapping = list(self._segments(contents, low, high)) if batch.rows else []
-        return self._scan(contents, overlapping).where(F.col(self.key).between(low, high))
+        in_range = self._scan(contents, overlapping).where(F.col(self.key).between(low, high))
+        return having_key_in(in_range, batch, self.key)
 
     def unseen(self, batch: Measured) -> Measured:
         """The rows of a ``keyed_batch`` whose key isn't in the log."""
         if not batch.rows or not self.exists():
             return batch
-        fresh = batch.frame.join(self.near(batch), self.key, "left_anti")
+        fresh = batch.frame.join(self.sharing_keys(batch), self.key, "left_anti")
         return _with_key_range(fresh.select(batch.frame.columns), self.key)
 
     def append(self, version: Version, rows: DataFrame, *sources: Measured) -> None:
