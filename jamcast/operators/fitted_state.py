@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,9 +156,9 @@ class FittedState:
             *[listed("median", f"'{name}'", "median_mins", [of]) for of, name in _WITH_MEDIAN.items()],
             *[listed("class_rate", f"'{name}'", rate, ["event_cause"]) for name, rate in CLASS_RATES.items()],
         ]
-        schema = "kind string, name string, key1 string, key2 string, number double"
-        listed_constants = self.groups.frame.sparkSession.createDataFrame(constants, schema)
-        return reduce(DataFrame.union, fitted, listed_constants)
+        spark, schema = self.groups.frame.sparkSession, fitted[0].schema
+        fixed = spark.createDataFrame(pa.table(list(map(list, zip(*constants))), schema.names), schema)
+        return reduce(DataFrame.union, fitted, fixed)
 
 
 def _measured(groups: DataFrame) -> Measured:

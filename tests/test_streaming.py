@@ -131,6 +131,25 @@ def test_the_feedback_log_is_numbered_without_gaps(spark, feed):
     assert_same_rows(log.select("feedback_id"), expected.select(["feedback_id"]))
 
 
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
+    landing, log_dir = tmp_path / "landing", str(tmp_path / "log")
+    landing.mkdir()
+    posts = stream_parquet(spark, str(landing), "officer_feedback")
+    query = start_feedback_log(posts, log_dir, every="100 milliseconds")
+    try:
+        for number in range(2):
+            arriving = tmp_path / f"{number}.parquet"
+            post = {"post_id": number, "submitted_at": START}
+            pq.write_table(arrow_table("officer_feedback", [post]), arriving)
+            (landing / arriving.name).hardlink_to(arriving)
+            # The first wait may end on a poll that began just before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert feedback_log.read_feedback_log(spark, log_dir).count() == number + 1
+    finally:
+        query.stop()
+
+
 def test_a_feedback_stream_in_one_batch_equals_one_append(spark, awkward_dir):
     expected = run_sql(feedback_sql.FEEDBACK_LOG_APPEND, awkward_dir)
     assert_same_rows(streams.feedback_log_stream(spark, awkward_dir), expected)
