@@ -17,6 +17,11 @@ def fits_broadcast(table: Measured) -> bool:
     return table.size_bytes <= BROADCAST_BYTES
 
 
+def by_size(table: Measured) -> DataFrame:
+    """One side of a join without hot keys: broadcast if it is measured to be small, else shuffled."""
+    return table.frame.hint("broadcast" if fits_broadcast(table) else "merge")
+
+
 def join_measured(rows: DataFrame, table: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table whose size is known.
 
@@ -32,9 +37,7 @@ def join_measured(rows: DataFrame, table: Measured, on: Sequence[str], how: str
 
 def having_key_in(rows: DataFrame, keys: Measured, *on: str) -> DataFrame:
     """The rows whose key occurs in ``keys``; without a shuffle if those are measured to be few."""
-    wanted = keys.frame.select(*on)
-    strategy = "broadcast" if fits_broadcast(keys) else "merge"
-    return rows.join(wanted.hint(strategy), list(on), "left_semi")
+    return rows.join(by_size(keys.part(*on)), list(on), "left_semi")
 
 
 def answer_calls(calls: DataFrame, call_id: str, table: DataFrame, on: Sequence[str]) -> DataFrame:

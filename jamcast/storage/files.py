@@ -37,6 +37,12 @@ def create(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run made, with all that it holds."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, value: object) -> None:
     """Write a new JSON file."""
     create(spark, path, json.dumps(value))

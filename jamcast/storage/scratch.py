@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jamcast.storage import files
+
 # Adaptive execution packs a table under this size into very few tasks, whatever work is to come.
 SMALL_BYTES = 32 << 20
 MIN_ROWS_PER_TASK = 1000
@@ -62,13 +64,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame) -> Measured:
+def stage(frame: DataFrame, **figures: Column) -> Measured:
     """Compute a large table once into Parquet, so later passes read only the columns they need."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, "stage")
-    observed, observation = _observe(frame, {})
-    observed.write.parquet(path)
-    return Measured(spark.read.schema(frame.schema).parquet(path), observation.get)
+    return _stage_at(scratch_path(frame.sparkSession, "stage"), frame, figures)
+
+
+class Workspace:
+    """Staged tables that last for one ``with`` block. What must outlive it is pinned first."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_path(spark, "workspace")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        files.remove(self._spark, self._folder)
+
+    def stage(self, frame: DataFrame, **figures: Column) -> Measured:
+        """Like ``stage``, but the table is removed when the block ends."""
+        return _stage_at(f"{self._folder}/{uuid.uuid4().hex}", frame, figures)
 
 
 def pin(frame: DataFrame, **figures: Column) -> Measured:
@@ -78,6 +94,12 @@ def pin(frame: DataFrame, **figures: Column) -> Measured:
     return Measured(observed.checkpoint(), observation.get)
 
 
+def _stage_at(path: str, frame: DataFrame, figures: dict[str, Column]) -> Measured:
+    observed, observation = _observe(frame, figures)
+    observed.write.parquet(path)
+    return Measured(frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get)
+
+
 def _observe(frame: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
     observation = Observation()
@@ -97,6 +119,8 @@ def _bytes_of(value: str, data_type: T.DataType) -> str:
             content = f"octet_length({value})"
         case T.StructType():
             content = " + ".join(_bytes_of(f"{value}.`{it.name}`", it.dataType) for it in data_type)
+        case T.ArrayType(elementType=T.NumericType()):
+            content = f"8L * array_size({value})"
         case T.ArrayType():
             element = _bytes_of("element", data_type.elementType)
             content = f"aggregate({value}, 0L, (so_far, element) -> so_far + {element})"
