@@ -2,6 +2,7 @@
 
 import json
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -27,10 +28,33 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.rpartition("/")[2] for child in joined.splitlines())
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def create(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a new file. An existing one is an error, never overwritten."""
+    _write(spark, path, text, overwrite=False)
+
+
+def write_hint(spark: SparkSession, path: str, value: object) -> None:
+    """Write or overwrite a JSON file that readers can do without."""
+    _write(spark, path, json.dumps(value), overwrite=True)
+
+
+def read_hint(spark: SparkSession, path: str):
+    """What ``write_hint`` wrote; None if the file is missing or was caught half written."""
+    try:
+        return read_json(spark, path)
+    except (FileNotFoundError, json.JSONDecodeError, Py4JJavaError):
+        return None
+
+
+def _write(spark: SparkSession, path: str, text: str, overwrite: bool) -> None:
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, overwrite)
     try:
         stream.write(text.encode())
     finally:
@@ -38,7 +62,7 @@ def create(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this run made, with all that it holds."""
+    """Remove a folder that this run made, with all that it holds."""
     system, location = _locate(spark, path)
     system.delete(location, True)
 

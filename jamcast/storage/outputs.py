@@ -5,13 +5,14 @@ Each run of a job writes a new numbered version and marks it complete as its las
     published/v00000001/{thresholds.json, reports/..., _COMPLETE}
     published/v00000002/{reports/...}                  stopped half way, so never read
 
-Readers only see complete versions. Nothing is overwritten, renamed or removed, so a job can be
-stopped at any point and run again, also on an object store. Different jobs may share a folder, but
-two runs of the same job must not write to it at once.
+Readers only see complete versions. No output is overwritten or renamed, so a job can be stopped at
+any point and run again, also on an object store. Different jobs may share a folder, but two runs of
+the same job must not write to it at once. A hint names the newest version, so that a stream needn't
+list its ever longer history in every batch.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -22,8 +23,14 @@ from jamcast.storage import files
 
 STARTED_MARKER = "_STARTED"
 COMPLETE_MARKER = "_COMPLETE"
+NEWEST_HINT = "_NEWEST"
+# So many of the newest versions are tried by name before the folder is listed.
+RECENT_VERSIONS = 4
 _VERSION_NAME = re.compile(r"v\d{8}")
 
+# The versions that this run has finished or given up. No others are ever removed.
+_own_versions: set[str] = set()
+
 
 class MissingOutputError(FileNotFoundError):
     """A folder lacks an output that the caller needs."""
@@ -84,12 +91,15 @@ class OutputFolder:
     @contextmanager
     def commit(self) -> Iterator[Version]:
         """Open the next version. It becomes visible if the block ends without an error."""
-        names = self._names()
-        number = int(names[-1][1:]) + 1 if names else 1
-        version = self.version(f"v{number:08d}")
+        number = self._newest_number() + 1
+        version = self.version(_name_of(number))
         files.create(self.spark, version.path(STARTED_MARKER))
-        yield version
-        files.create(self.spark, version.path(COMPLETE_MARKER))
+        try:
+            files.write_hint(self.spark, f"{self.root}/{NEWEST_HINT}", number)
+            yield version
+            files.create(self.spark, version.path(COMPLETE_MARKER))
+        finally:
+            _own_versions.add(version.root)
 
     def version(self, name: str) -> Version:
         """The version of the given name."""
@@ -97,7 +107,7 @@ class OutputFolder:
 
     def versions(self, part: str) -> Iterator[Version]:
         """The complete versions that hold the part, newest first."""
-        for name in reversed(self._names()):
+        for name in self._newest_first():
             version = self.version(name)
             if version.has(part) and version.has(COMPLETE_MARKER):
                 yield version
@@ -113,5 +123,40 @@ class OutputFolder:
             raise MissingOutputError(f"output '{part}' was never published in {self.root}")
         return version
 
-    def _names(self) -> list[str]:
+    def names(self) -> list[str]:
+        """The names of all versions, complete or not, oldest first."""
         return list(filter(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.root)))
+
+    def expire(self, paths: Iterable[str]) -> list[str]:
+        """Remove the given versions or parts of them if this run wrote them; returns the others."""
+        left = []
+        for path in paths:
+            name, _, part = path.partition("/")
+            version = self.version(name)
+            if version.root not in _own_versions:
+                left.append(path)
+            elif part:
+                files.remove(self.spark, version.path(part))
+            else:
+                files.remove(self.spark, version.root)
+                _own_versions.remove(version.root)
+        return left
+
+    def _newest_number(self) -> int:
+        number = files.read_hint(self.spark, f"{self.root}/{NEWEST_HINT}")
+        if number is None:
+            return max((int(name[1:]) for name in self.names()), default=0)
+        while self.version(_name_of(number + 1)).has(STARTED_MARKER):
+            number += 1
+        return number
+
+    def _newest_first(self) -> Iterator[str]:
+        newest = self._newest_number()
+        older = max(newest - RECENT_VERSIONS, 0)
+        yield from map(_name_of, range(newest, older, -1))
+        if older:
+            yield from (name for name in reversed(self.names()) if name <= _name_of(older))
+
+
+def _name_of(number: int) -> str:
+    return f"v{number:08d}"

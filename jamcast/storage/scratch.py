@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -11,9 +13,7 @@ from pyspark.sql import types as T
 
 from jamcast.storage import files
 
-# Adaptive execution packs a table under this size into very few tasks, whatever work is to come.
-SMALL_BYTES = 32 << 20
-MIN_ROWS_PER_TASK = 1000
+_staged_paths: list[str] = []
 
 
 @dataclass(frozen=True)
@@ -37,12 +37,6 @@ class Measured:
         """Some of the rows and columns. The figures of the whole remain as upper bounds."""
         return replace(self, frame=self.frame.where(where).selectExpr(*(columns or ["*"])))
 
-    def spread(self) -> DataFrame:
-        """The rows for costly per-row work. A small table is dealt out to all cores first."""
-        cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        tasks = min(self.rows // MIN_ROWS_PER_TASK, cores)
-        return self.frame.repartition(tasks) if tasks > 1 and self.size_bytes < SMALL_BYTES else self.frame
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -66,7 +60,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def stage(frame: DataFrame, **figures: Column) -> Measured:
     """Compute a large table once into Parquet, so later passes read only the columns they need."""
-    return _stage_at(scratch_path(frame.sparkSession, "stage"), frame, figures)
+    _staged_paths.append(path := scratch_path(frame.sparkSession, "stage"))
+    return _stage_at(path, frame, figures)
+
+
+@contextmanager
+def removing_staged_tables(spark: SparkSession) -> Iterator[None]:
+    """Wrap a whole job in this, and every table that it stages is removed when it ends."""
+    earlier = len(_staged_paths)
+    try:
+        yield
+    finally:
+        while len(_staged_paths) > earlier:
+            files.remove(spark, _staged_paths.pop())
 
 
 class Workspace:

@@ -1,146 +1,228 @@
 """Incremental tables in an output folder: logs that take each key once, and upserted tables.
 
-Each change also commits a small JSON list of the table's Parquet folders. A micro-batch
-therefore needn't open the versions that came before it.
+Each change also commits a short JSON list of the table's Parquet folders, so a micro-batch needn't
+open the versions that came before it. Folders that hold more than one batch are *sorted runs*: their
+files cover separate ranges of keys, and a read by key opens only the files that can hold it.
 """
 
-import math
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jamcast.operators.joins import having_key_in
+from jamcast.storage import files
 from jamcast.storage.outputs import OutputFolder, Version
 from jamcast.storage.scratch import Measured, pin
 
-MAX_LISTED_SEGMENTS = 256
+LIST_SUFFIX = ".table.json"
+RANGES_FILE = "_key_ranges.json"
+
+# A log merges so many segments of one level into one of the next. Its list therefore grows with the
+# logarithm of its age, and so does the number of times that a row is rewritten.
+SEGMENTS_PER_MERGE = 16
 MAX_CHANGE_SETS = 32
+FILE_BYTES = 256 << 20
 # A new full copy is written once the changed rows reach this share of the table.
 REWRITE_AT_SHARE = 0.2
+# Files are chosen for at most so many keys. More would touch nearly every file anyway.
+MAX_KEYS_FOR_PRUNING = 100_000
 
 
 @dataclass(frozen=True)
-class _Table:
+class StoredTable:
+    """What logs and upserted tables have in common."""
+
     folder: OutputFolder
     name: str
     key: str
 
+    @staticmethod
+    def listed_in(folder: OutputFolder, list_file: str) -> Self:
+        """The table that a list file of the folder describes."""
+        contents = folder.latest(list_file).read_json(list_file)
+        kind = Log if "segments" in contents else KeyedTable
+        return kind(folder, list_file.removesuffix(LIST_SUFFIX), contents["key"])
+
     def exists(self) -> bool:
         """Whether anything, even no rows, was ever committed."""
         return self.folder.find(self._list_file) is not None
 
+    @property
+    def parts(self) -> tuple[str, ...]:
+        """The names under which a version may hold rows of this table."""
+        return self.name, f"{self.name}_changes", f"{self.name}_merged"
+
     @property
     def _list_file(self) -> str:
-        return f"{self.name}.json"
+        return self.name + LIST_SUFFIX
 
     def _contents(self) -> dict:
         return self.folder.latest(self._list_file).read_json(self._list_file)
 
     def _record(self, version: Version, schema: StructType, **contents: object) -> None:
-        version.write_json(self._list_file, {"schema": schema.jsonValue(), **contents})
+        version.write_json(self._list_file, {"schema": schema.jsonValue(), "key": self.key, **contents})
 
-    def _scan(self, contents: dict, paths: list[str]) -> DataFrame:
+    def _scan(self, contents: dict, paths: Sequence[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(contents["schema"]))
         return reader.parquet(*[f"{self.folder.root}/{path}" for path in paths])
 
+    def _write_run(self, version: Version, part: str, rows: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
+        """Store rows as a sorted run, with the range of keys in each of its files.
+
+        If the rows come from stored ``sources``, their size decides the number of files.
+        """
+        size = sum(files.total_size(self.folder.spark, f"{self.folder.root}/{path}") for path in sources)
+        file_count = [size // FILE_BYTES + 1] if sources else []
+        stored = version.write(part, rows.repartitionByRange(*file_count, self.key).sortWithinPartitions(self.key))
+        by_file = stored.where(F.isnotnull(self.key)).groupBy("_metadata.file_name")
+        version.write_json(f"{part}/{RANGES_FILE}", by_file.agg(F.min(self.key), F.max(self.key)).collect())
+        return stored
+
+    def _sorted_keys(self, keys: Measured) -> list | None:
+        if keys.rows > MAX_KEYS_FOR_PRUNING:
+            return None
+        return sorted(keys.frame.select(self.key).dropna().toArrow()[self.key].to_pylist())
+
+    def _files_with(self, run: str, keys: list | None) -> list[str]:
+        """The files of a sorted run that can hold any of the sorted keys; all of it without keys."""
+        if keys is None:
+            return [run]
+        ranges = files.read_json(self.folder.spark, f"{self.folder.root}/{run}/{RANGES_FILE}")
+        first_from = [(name, bisect_left(keys, low), high) for name, low, high in ranges]
+        return [f"{run}/{name}" for name, first, high in first_from if first < len(keys) and keys[first] <= high]
+
 
-class Log(_Table):
-    """An append-only table with one row per whole-number key.
+class Log(StoredTable):
+    """An append-only table that takes each whole-number key in one batch only.
 
     The log itself is the memory of what was seen, so a repeat is recognised however late it comes.
-    Only the appended segments whose key range overlaps a batch are read to check it.
+    Only the segments and files whose key range overlaps a batch are read to check it.
     """
 
     def read(self) -> DataFrame:
         """All committed rows."""
         contents = self._contents()
-        return self._scan(contents, list(self._segments(contents, -math.inf, math.inf)))
+        return self._scan(contents, [segment["path"] for segment in contents["segments"]])
+
+    def paths(self) -> list[str]:
+        """The folders that hold the committed rows."""
+        return [segment["path"] for segment in self._contents()["segments"]]
 
     def sharing_keys(self, batch: Measured) -> DataFrame:
         """The committed rows whose key occurs in a ``keyed_batch``."""
         contents, low, high = self._contents(), batch.figures["low"], batch.figures["high"]
-        overlapping = list(self._segments(contents, low, high)) if batch.rows else []
-        in_range = self._scan(contents, overlapping).where(F.col(self.key).between(low, high))
-        return having_key_in(in_range, batch, self.key)
+        segments = self._overlapping(contents, batch)
+        keys = self._sorted_keys(batch) if any(segment["level"] for segment in segments) else None
+        paths = [path for it in segments for path in self._files_with(it["path"], keys if it["level"] else None)]
+        return having_key_in(self._scan(contents, paths).where(F.col(self.key).between(low, high)), batch, self.key)
 
     def unseen(self, batch: Measured) -> Measured:
         """The rows of a ``keyed_batch`` whose key isn't in the log."""
-        if not batch.rows or not self.exists():
+        if not self.exists() or not self._overlapping(self._contents(), batch):
             return batch
         fresh = batch.frame.join(self.sharing_keys(batch), self.key, "left_anti")
         return _with_key_range(fresh.select(batch.frame.columns), self.key)
 
     def append(self, version: Version, rows: DataFrame, *sources: Measured) -> None:
         """Add rows once ``version`` commits. Their keys must come from the ``sources`` batches."""
-        last = self.folder.find(self._list_file)
-        contents = last.read_json(self._list_file) if last else {"segments": {}, "full_lists": {}}
-        segments, full_lists = contents["segments"], contents["full_lists"]
-        if len(segments) >= MAX_LISTED_SEGMENTS:
-            # A full list is only referred to from now on, not copied into every later version.
-            lows, highs = zip(*segments.values())
-            segments, full_lists = {}, full_lists | {last.name: (min(lows), max(highs))}
-        ends = [batch.figures[end] for batch in sources if batch.rows for end in ("low", "high")]
-        if ends:
+        contents = self._contents() if self.exists() else {"segments": []}
+        segments = contents["segments"]
+        if ends := [batch.figures[end] for batch in sources if batch.rows for end in ("low", "high")]:
             version.write(self.name, rows)
-            segments[f"{version.name}/{self.name}"] = (min(ends), max(ends))
-        self._record(version, rows.schema, segments=segments, full_lists=full_lists)
-
-    def _segments(self, contents: dict, low: float, high: float) -> Iterator[str]:
-        def overlapping(ranges: dict) -> list[str]:
-            return [name for name, (first, last) in ranges.items() if first <= high and low <= last]
-
-        yield from overlapping(contents["segments"])
-        for name in overlapping(contents["full_lists"]):
-            yield from overlapping(self.folder.version(name).read_json(self._list_file)["segments"])
-
-
-class KeyedTable(_Table):
-    """One row per key, stored as a full copy plus the rows that changed since.
-
-    An upsert writes only the changed rows. Now and then the change sets are merged into one, and
-    only when that has grown large is the whole table written anew.
+            segments.append({"path": f"{version.name}/{self.name}", "low": min(ends), "high": max(ends), "level": 0})
+        levels = [segment["level"] for segment in segments]
+        if full := [level for level in levels if levels.count(level) >= SEGMENTS_PER_MERGE]:
+            merged = self._merge(version, contents, [it for it in segments if it["level"] == max(full)])
+            segments = [*[it for it in segments if it["level"] != max(full)], merged]
+        self._record(version, rows.schema, segments=segments)
+
+    def restart(self, version: Version, schema: StructType) -> None:
+        """Make the log empty once ``version`` commits."""
+        self._record(version, schema, segments=[])
+
+    def compact(self, version: Version) -> None:
+        """Make all segments one sorted run once ``version`` commits."""
+        contents = self._contents()
+        segments = contents["segments"]
+        if len(segments) > 1:
+            segments = [self._merge(version, contents, segments)]
+        self._record(version, StructType.fromJson(contents["schema"]), segments=segments)
+
+    def _merge(self, version: Version, contents: dict, segments: list[dict]) -> dict:
+        part, paths = f"{self.name}_merged", [segment["path"] for segment in segments]
+        self._write_run(version, part, self._scan(contents, paths), paths)
+        return {
+            "path": f"{version.name}/{part}",
+            "low": min(segment["low"] for segment in segments),
+            "high": max(segment["high"] for segment in segments),
+            "level": max(segment["level"] for segment in segments) + 1,
+        }
+
+    @staticmethod
+    def _overlapping(contents: dict, batch: Measured) -> list[dict]:
+        low, high = batch.figures["low"], batch.figures["high"]
+        return [it for it in contents["segments"] if batch.rows and it["low"] <= high and low <= it["high"]]
+
+
+class KeyedTable(StoredTable):
+    """One row per key, stored as a sorted full copy plus the rows that changed since.
+
+    An upsert writes only the changed rows. Now and then the change sets are merged into a sorted
+    run, and only when that has grown large is the whole table written anew.
     """
 
     def read(self, keys: Measured | None = None) -> DataFrame:
         """The committed rows; with ``keys``, only those whose key occurs there."""
+        contents, listed = self._contents(), self._sorted_keys(keys) if keys else None
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else having_key_in(rows, keys, self.key)
+        def scan(runs: list[str], change_sets: Sequence[str] = ()) -> DataFrame:
+            paths = [path for run in runs for path in self._files_with(run, listed)]
+            rows = self._scan(contents, [*paths, *change_sets]).withColumn("_file", F.col("_metadata.file_path"))
+            if listed:
+                rows = rows.where(F.col(self.key).between(listed[0], listed[-1]))
+            return having_key_in(rows, keys, self.key) if keys else rows
 
-        contents = self._contents()
-        full_copy = wanted(self._scan(contents, [contents["full_copy"]]))
-        if not contents["changes"]:
+        full_copy = scan([contents["full_copy"]]).drop("_file")
+        if not contents["merged"] and not contents["changes"]:
             return full_copy
-        change_sets = wanted(self._change_sets(contents, contents["changes"]))
-        return self._overlay(full_copy, self._newest(change_sets))
+        return self._overlay(full_copy, self._newest(scan(contents["merged"], contents["changes"])))
+
+    def paths(self) -> list[str]:
+        """The folders that hold the committed rows."""
+        contents = self._contents()
+        return [contents["full_copy"], *contents["merged"], *contents["changes"]]
 
-    def replace(self, version: Version, rows: DataFrame) -> DataFrame:
+    def replace(self, version: Version, rows: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table once ``version`` commits; returns them as stored."""
-        stored = version.write(self.name, rows)
-        self._record(version, rows.schema, full_copy=f"{version.name}/{self.name}", changes=[])
+        stored = self._write_run(version, self.name, rows, sources)
+        self._record(version, rows.schema, full_copy=f"{version.name}/{self.name}", merged=[], changes=[])
         return stored
 
     def upsert(self, version: Version, rows: DataFrame) -> DataFrame:
         """Insert or replace the given rows once ``version`` commits; returns them as stored."""
         contents = self._contents()
         stored = version.write(f"{self.name}_changes", rows)
-        changes = [*contents["changes"], f"{version.name}/{self.name}_changes"]
+        merged, changes = contents["merged"], [*contents["changes"], f"{version.name}/{self.name}_changes"]
         if len(changes) > MAX_CHANGE_SETS:
-            change_sets = self._change_sets(contents, changes)
-            merged = version.write(f"{self.name}_merged", self._newest(change_sets))
-            changes = [f"{version.name}/{self.name}_merged"]
+            change_sets = self._scan(contents, merged + changes).withColumn("_file", F.col("_metadata.file_path"))
+            newest = self._write_run(version, f"{self.name}_merged", self._newest(change_sets), merged + changes)
+            merged, changes = [f"{version.name}/{self.name}_merged"], []
             full_copy = self._scan(contents, [contents["full_copy"]])
-            if merged.count() >= REWRITE_AT_SHARE * full_copy.count():
-                self.replace(version, self._overlay(full_copy, merged))
+            if newest.count() >= REWRITE_AT_SHARE * full_copy.count():
+                self.replace(version, self._overlay(full_copy, newest), [contents["full_copy"], *merged])
                 return stored
-        self._record(version, rows.schema, full_copy=contents["full_copy"], changes=changes)
+        self._record(version, rows.schema, full_copy=contents["full_copy"], merged=merged, changes=changes)
         return stored
 
-    def _change_sets(self, contents: dict, paths: list[str]) -> DataFrame:
-        return self._scan(contents, paths).withColumn("_file", F.col("_metadata.file_path"))
+    def compact(self, version: Version) -> None:
+        """Fold all changes into a new full copy once ``version`` commits."""
+        if len(paths := self.paths()) > 1:
+            self.replace(version, self.read(), paths)
 
     def _newest(self, change_sets: DataFrame) -> DataFrame:
         # Version folders sort by age, so the greatest file path holds a key's newest row.

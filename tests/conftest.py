@@ -8,6 +8,7 @@ import pytest
 from jamcast.operators import joins, neighbours, quantiles, ranking, search
 from jamcast.session import build_session
 from jamcast.sources import csv_exports
+from jamcast.storage import tables
 from tests import awkward_tables
 from tests.support import settings, write_tables
 
@@ -30,12 +31,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -60,7 +61,10 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SAMPLE_PER_CELL", 4)
     monkeypatch.setattr(neighbours, "SAMPLE_PER_TASK", 32)
     monkeypatch.setattr(neighbours, "MAX_SHARE_ROWS", 30)
-    monkeypatch.setattr(neighbours, "MIN_POINTS_FOR_EXTENTS", 1)
+    monkeypatch.setattr(neighbours, "MAX_BOXES", 8)
+    monkeypatch.setattr(neighbours, "NEAREST_CELLS", 2)
+    monkeypatch.setattr(search, "SCANNED_RANGES", 2)
+    monkeypatch.setattr(tables, "MAX_KEYS_FOR_PRUNING", 0)
     monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 10)
     scattered = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,3 +72,9 @@ def as_if_huge(spark, monkeypatch):
     }
     with settings(spark, scattered):
         yield
+
+
+def _data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -82,7 +82,7 @@ def macro_f1(actual, predicted) -> float:
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it finally ran."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

@@ -12,8 +12,9 @@ from jamcast.plans import feedback_log, ingest, scoring
 from jamcast.plans.register import CleanedRegister, ZoneRegister
 from jamcast.queries import feedback_sql, inputs, requests_sql, streams, streams_sql
 from jamcast.sources.tables import read_table, stream_parquet
-from jamcast.storage import files
-from jamcast.storage.outputs import COMPLETE_MARKER
+from jamcast.storage import files, tables
+from jamcast.storage.outputs import COMPLETE_MARKER, OutputFolder
+from jamcast.streaming import runner
 from jamcast.streaming.feedback import start_accuracy, start_feedback_log
 from jamcast.streaming.incidents import start_csv_ingest, start_upserts
 from jamcast.streaming.requests import start_pairing, start_scoring, stored_plans
@@ -131,13 +132,15 @@ def test_the_feedback_log_is_numbered_without_gaps(spark, feed):
     assert_same_rows(log.select("feedback_id"), expected.select(["feedback_id"]))
 
 
-def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
+def test_a_polling_stream_picks_up_files_and_expires_its_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SEGMENTS_PER_MERGE", 2)
+    monkeypatch.setattr(runner, "EXPIRY_BATCHES", 1)
     landing, log_dir = tmp_path / "landing", str(tmp_path / "log")
     landing.mkdir()
     posts = stream_parquet(spark, str(landing), "officer_feedback")
     query = start_feedback_log(posts, log_dir, every="100 milliseconds")
     try:
-        for number in range(2):
+        for number in range(3):
             arriving = tmp_path / f"{number}.parquet"
             post = {"post_id": number, "submitted_at": START}
             pq.write_table(arrow_table("officer_feedback", [post]), arriving)
@@ -148,6 +151,7 @@ def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
             assert feedback_log.read_feedback_log(spark, log_dir).count() == number + 1
     finally:
         query.stop()
+    assert OutputFolder(spark, log_dir).names() == ["v00000002", "v00000003"]
 
 
 def test_a_feedback_stream_in_one_batch_equals_one_append(spark, awkward_dir):
