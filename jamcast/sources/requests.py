@@ -8,7 +8,6 @@ from jamcast.functions.times import parse_instant, parse_wall_clock
 from jamcast.operators.cleaning import CATEGORY_DEFAULTS
 from jamcast.operators.shaping import evaluated_once
 from jamcast.sources.schemas import INCIDENT
-from jamcast.storage.scratch import pin
 
 ACCEPTED = "accepted"
 
@@ -36,6 +35,11 @@ AUTHENTICATED_IF_ABSENT = "yes"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# The JSON parser refuses numbers of over 1,000 characters. Outside strings, runs of digits are cut
+# at 330, which is beyond both the range and the precision of a double.
+_WITH_SHORT_NUMBERS = r"""if(octet_length(body) > 1000 AND body RLIKE r'(?<!\d)\d{331}',
+    regexp_replace(body, r'("(?:[^"\\]++|\\.)*+"?)|(\d{1,330}+)\d*+', '$1$2'), body)"""
+
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add each request's ``outcome`` and its ``sent`` fields, which keep their JSON types.
@@ -46,13 +50,15 @@ def check_requests(requests: DataFrame) -> DataFrame:
     sent_schema = ", ".join(f"{name} variant" for name in EVENT_COLUMNS)
     outcome = f"""CASE
         WHEN coalesce(array_size(sent_keys), 0) = 0 THEN 'no_body'
-        WHEN schema_of_variant(sent.event_cause) IS DISTINCT FROM 'STRING' THEN 'missing_cause'
+        WHEN schema_of_variant({_sent("event_cause")}) IS DISTINCT FROM 'STRING' THEN 'missing_cause'
         WHEN NOT array_contains(sent_keys, 'start_datetime') THEN 'missing_start'
         ELSE '{ACCEPTED}' END"""
-    parsed = _with_sent_keys(requests).withColumn(
-        "sent", F.expr(f"from_json(body, '{sent_schema}', {_STRICT})")
+    parsed = (
+        _with_sent_keys(requests.withColumn("json", F.expr(_WITH_SHORT_NUMBERS)))
+        .withColumn("sent", F.expr(f"from_json(json, '{sent_schema}', {_STRICT})"))
+        .withColumn("outcome", F.expr(outcome))
     )
-    return evaluated_once(parsed.withColumn("outcome", F.expr(outcome)), "sent", "sent_keys", "outcome")
+    return evaluated_once(parsed.drop("json"), "sent", "sent_keys", "nested_keys", "outcome")
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
@@ -68,9 +74,9 @@ def accepted_events(checked: DataFrame) -> DataFrame:
     ``start_datetime`` is the UTC instant and ``local_start`` the clock time that the caller wrote.
     """
     text_fields = [field.name for field in _FIELDS if field.dataType == T.StringType()]
-    variants = ", ".join(f"sent.{name}" for name in text_fields)
+    variants = ", ".join(map(_sent, text_fields))
     texts = f"transform(array({variants}), value -> {_typed('value', T.StringType())}) AS texts"
-    typed = {field.name: _typed(f"sent.{field.name}", field.dataType) for field in _FIELDS}
+    typed = {field.name: _typed(_sent(field.name), field.dataType) for field in _FIELDS}
     typed |= {name: f"get(texts, {position})" for position, name in enumerate(text_fields)}
     typed["authenticated"] = (
         f"if(array_contains(sent_keys, 'authenticated'), {typed['authenticated']},"
@@ -92,30 +98,49 @@ def accepted_events(checked: DataFrame) -> DataFrame:
 
 
 def posted_events(requests: DataFrame) -> DataFrame:
-    """One typed event for each accepted request of a log that may hold requests repeatedly."""
-    return accepted_events(check_requests(pin(requests.distinct()).spread()))
+    """One typed event for each accepted request of a log that may hold requests repeatedly.
+
+    Repeats are dropped after parsing, so only the fields that a caller goes on to use are shuffled.
+    """
+    return accepted_events(check_requests(requests)).dropDuplicates(["request_id"])
 
 
 def _with_sent_keys(requests: DataFrame) -> DataFrame:
-    """Add the body's top-level keys; null unless the body as a whole is one JSON object.
+    """Add the top-level keys of ``json``, null unless it is one object as a whole, and its ``nested_keys``.
 
     ``from_json`` ignores whatever follows the first value. So the body is parsed as the middle
     element of a list, between two marks that it can't imitate because they are its own hash.
+
+    Escaped quotes are taken out first. A value whose text still holds a quote is then an object or
+    an array, and a key is nested if its last value is one.
     """
     mark = "string(xxhash64(body))"
     element = f"""'{{"mark":"' || {mark} || '"}}'"""
-    framed = f"""'{{"parts":[' || {element} || ',' || body || ',' || {element} || ']}}'"""
+    unquoted = r"""replace(replace(replace(json, r'\\', r'\/'), r'\"', r'\/'), r'\u0022', r'\/')"""
+    framed = f"""'{{"parts":[' || {element} || ',' || {unquoted} || ',' || {element} || ']}}'"""
     schema = "parts array<map<string,string>>, _corrupt_record string"
-    keys = f"""CASE WHEN framed._corrupt_record IS NULL AND array_size(framed.parts) = 3
+    entries = f"""CASE WHEN framed._corrupt_record IS NULL AND array_size(framed.parts) = 3
         AND get(framed.parts, 0)['mark'] = {mark} AND get(framed.parts, 2)['mark'] = {mark}
-        THEN map_keys(get(framed.parts, 1)) END"""
+        THEN map_entries(get(framed.parts, 1)) END"""
+    nested = f"""filter(
+        array_intersect(filter(entries, it -> contains(it.value, '"')).key, array{EVENT_COLUMNS}),
+        name -> contains(element_at(filter(entries, it -> it.key = name), -1).value, '"'))"""
     return (
         requests.withColumn("framed", F.expr(f"from_json({framed}, '{schema}', {_STRICT})"))
-        .withColumn("sent_keys", F.expr(keys))
-        .drop("framed")
+        .withColumn("entries", F.expr(entries))
+        .withColumns({"sent_keys": F.col("entries.key"), "nested_keys": F.expr(nested)})
+        .drop("framed", "entries")
     )
 
 
+def _sent(name: str) -> str:
+    """SQL for a field's last value as a variant.
+
+    An object with a repeated key can't become a variant, and the parser would keep an earlier value.
+    """
+    return f"if(array_contains(nested_keys, '{name}'), NULL, sent.{name})"
+
+
 def _typed(value: str, data_type: T.DataType) -> str:
     """SQL for a sent value if its JSON type fits the column's type, else null."""
     kind = data_type.simpleString().upper()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from jamcast.functions import rules
 from jamcast.operators.recommendations import Diversions, vote, with_plan, with_verdict
+from jamcast.plans.scoring import stored_rejections, validate_requests
 from jamcast.sources.requests import check_requests, posted_events
 from tests.support import START, frame
 
@@ -19,6 +20,9 @@ OUTCOMES = {
     '{"event_cause": 1, "event_cause": "x", "start_datetime": 1}': "accepted",
     '{"\\u0065vent_cause": "x", "start_datetime": 1}': "accepted",
     '{"event_cause": "x", "event_cause": null, "start_datetime": 1}': "missing_cause",
+    '{"event_cause": "x", "start_datetime": 1, "event_cause": {"a": 1, "a": 2}}': "missing_cause",
+    '{"event_cause": {"a": 1, "a": 2}, "start_datetime": 1, "event_cause": "x"}': "accepted",
+    f'{{"event_cause": "x", "start_datetime": 1, "other": {"7" * 1200}.{"1" * 1200}}}': "accepted",
     '{"event_cause": 7, "start_datetime": 1}': "missing_cause",
     '{"EVENT_CAUSE": "x", "start_datetime": 1}': "missing_cause",
     '{"event_cause": "x", "device": {"start_datetime": 1}}': "missing_start",
@@ -49,6 +53,20 @@ def test_a_body_must_be_one_json_object_whose_last_keys_count(spark):
     assert dict(checked.collect()) == OUTCOMES
 
 
+def test_a_field_takes_its_last_value_and_texts_stay_as_sent(spark):
+    texts = ['{"a":1,"a":2}', "ends in \\", "7" * 1200]
+    bodies = [f'{GOOD[:-1]}, "zone": "A", "zone": {value}}}' for value in (texts[0], *map(json.dumps, texts))]
+    found = posted_events(requests(spark, bodies)).orderBy("request_id").collect()
+    assert [row.zone for row in found] == ["Unknown", *texts]
+
+
+def test_rejections_are_stored_once_with_their_body_and_reason(spark, tmp_path):
+    for _ in range(2):
+        validate_requests(requests(spark, OUTCOMES), str(tmp_path))
+    stored = stored_rejections(spark, str(tmp_path)).select("body", "reason").collect()
+    assert sorted(map(tuple, stored)) == sorted(it for it in OUTCOMES.items() if it[1] != "accepted")
+
+
 def test_absent_null_and_wrongly_typed_fields(spark):
     nulls = {"authenticated": None, "zone": None, "client_id": None}
     wrong = {"authenticated": True, "zone": 7, "client_id": "2", "requires_road_closure": "true"}
