@@ -13,8 +13,7 @@ from jamcast.operators.shaping import stack_groupings
 SEGMENT_COLUMNS = ("event_cause", "corridor", "zone", "police_station")
 WEIGHT_STEPS = 10
 BAND_PCT = 10
-
-_TENTHS = ("tenths_a", "tenths_b", "tenths_c")
+TENTHS = ("tenths_a", "tenths_b", "tenths_c")
 
 
 def prediction_correct() -> Column:
@@ -29,8 +28,12 @@ def distinct_posts(feedback: DataFrame, *columns: str) -> DataFrame:
 
 def overall_accuracy(feedback: DataFrame) -> DataFrame:
     """One row: the posts, the correct ones, and their percentage (null without posts)."""
-    tally = distinct_posts(feedback).agg(*_tally())
-    return tally.withColumn("accuracy_pct", percent(F.try_divide("correct", "total")))
+    return accuracy_of(distinct_posts(feedback))
+
+
+def accuracy_of(posts: DataFrame) -> DataFrame:
+    """``overall_accuracy`` of posts that are already distinct."""
+    return posts.agg(*_tally()).withColumn("accuracy_pct", percent(F.try_divide("correct", "total")))
 
 
 def daily_tally(posts: DataFrame) -> DataFrame:
@@ -94,29 +97,35 @@ def reported_levels(feedback: DataFrame) -> DataFrame:
 
 
 def rank_vote_weights(scores: DataFrame, feedback: DataFrame) -> DataFrame:
+    """``rank_weightings`` of logged member scores, against the levels that officers reported."""
+    usable = usable_scores(scores.drop("scored_at"))
+    return rank_weightings(_posts_per_actual_level(feedback).join(usable, "request_id"))
+
+
+def rank_weightings(cases: DataFrame) -> DataFrame:
     """Every way to share ten tenths among the three members, best macro F1 first.
 
-    All weightings are judged in one pass; only their counts leave the tasks.
+    A case has the members' probabilities, an ``actual_level`` and the number of ``posts`` that it
+    stands for. All weightings are judged in one pass; only their counts leave the tasks.
     """
     grid = ", ".join(
         f"({a}, {b}, {WEIGHT_STEPS - a - b})"
         for a in range(WEIGHT_STEPS + 1)
         for b in range(WEIGHT_STEPS + 1 - a)
     )
-    cases = _posts_per_actual_level(feedback).join(usable_scores(scores.drop("scored_at")), "request_id")
     # A row without posts keeps every weighting in the result when there are no cases.
-    no_case = scores.sparkSession.sql("SELECT 0L AS posts")
+    no_case = cases.sparkSession.sql("SELECT 0L AS posts")
     voted = (
         cases.unionByName(no_case, allowMissingColumns=True)
-        .selectExpr("*", f"inline(array({grid})) AS ({', '.join(_TENTHS)})")
-        .withColumns(levels.weighted_vote([F.col(name) / WEIGHT_STEPS for name in _TENTHS]))
+        .selectExpr("*", f"inline(array({grid})) AS ({', '.join(TENTHS)})")
+        .withColumns(levels.weighted_vote([F.col(name) / WEIGHT_STEPS for name in TENTHS]))
         .withColumn("voted", levels.likeliest_level())
     )
-    best_first = Window.orderBy(F.round("macro_f1", 12).desc(), *_TENTHS)
+    best_first = Window.orderBy(F.round("macro_f1", 12).desc(), *TENTHS)
     return (
-        metrics.count_outcomes(voted, "actual_level", "voted", by=_TENTHS, weight="posts")
+        metrics.count_outcomes(voted, "actual_level", "voted", by=TENTHS, weight="posts")
         .select(
-            *_TENTHS,
+            *TENTHS,
             metrics.judged_rows().alias("cases"),
             metrics.accuracy().alias("accuracy"),
             metrics.macro_f1().alias("macro_f1"),

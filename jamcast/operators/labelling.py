@@ -71,13 +71,16 @@ def duration_quantiles(
 
 
 def with_target(cleaned: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Add the class as ``target``: High for a closure, else by duration; null without one."""
+    """Add the class as ``target``: High for a closure, else by duration.
+
+    It is null without a positive duration, and where the duration would decide but thresholds lack.
+    """
     duration = F.col("duration_mins")
     level = (
         F.when(F.col("requires_road_closure"), HIGH)
         .when(duration <= thresholds.p33, LOW)
         .when(duration <= thresholds.p66, MEDIUM)
-        .otherwise(HIGH)
+        .when(duration > thresholds.p66, HIGH)
     )
     return cleaned.withColumn("target", F.when(duration > 0, level))
 

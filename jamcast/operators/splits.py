@@ -15,17 +15,24 @@ from jamcast.storage.scratch import Measured
 SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 5
-TRAIN, TEST = "train", "test"
+TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
 
 def with_holdout_side(ids: Measured, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``side``, 'train' or 'test', to rows with a distinct ``id`` and a ``target``."""
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    passed = _cuts_passed(ids, [f"least(floor(events * {test_share!r}D + 0.5), events - 1)"], seed)
+    passed = _cuts_passed(ids, [_test_size(test_share)], seed)
     return ids.frame.selectExpr("*", f"if({passed} = 0, '{TEST}', '{TRAIN}') AS side")
 
 
+def with_validation_side(ids: Measured, seed: int = SEED) -> DataFrame:
+    """Like ``with_holdout_side``, but a fifth of each class's train side is 'validation' instead."""
+    tested = _test_size(TEST_SHARE)
+    passed = _cuts_passed(ids, [tested, f"{tested} + floor((events - {tested}) * {TEST_SHARE!r}D + 0.5)"], seed)
+    return ids.frame.selectExpr("*", f"array{TEST, VALIDATION, TRAIN}[{passed}] AS side")
+
+
 def with_fold(ids: Measured, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1; within a class the folds' sizes differ by at most one id."""
     if folds < 2:
@@ -39,6 +46,10 @@ def on_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.col("side") == side)
 
 
+def _test_size(test_share: float) -> str:
+    return f"least(floor(events * {test_share!r}D + 0.5), events - 1)"
+
+
 def _cuts_passed(ids: Measured, cut_ranks: Sequence[str], seed: int) -> str:
     """SQL for how many of its class's cuts lie at or below a row's draw."""
     draw = f"shiftrightunsigned(xxhash64({seed:d}, id), 1)"

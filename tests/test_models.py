@@ -3,16 +3,18 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from jamcast.functions.levels import LEVEL_PROBABILITIES, MEMBER_PROBABILITIES
 from jamcast.models.examples import Examples
 from jamcast.models.forecaster import Forecaster, training_vectors
+from jamcast.models.members import BoostedTrees, Logistic
 from jamcast.operators.cleaning import clean
 from jamcast.operators.feature_table import TrainingData
 from jamcast.queries import features, features_sql, incidents_sql, inputs, models, statistics_sql
 from jamcast.queries.inputs_sql import CLEANED, LABELLED
 from jamcast.sources.tables import read_table
-from tests.support import QUICK, assert_same_rows, frame, incident, macro_f1, run_sql
+from tests.support import QUICK, assert_same_rows, frame, incident, macro_f1, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -109,8 +111,10 @@ def test_ablation(spark, sample_dir, split):
     assert runs.macro_f1["none"] > rule_f1(split, split.side == "test")
 
 
-def test_loaded_models_predict_what_the_trained_ones_do(spark, small_dir):
-    rows = models.ensemble_refit_reload(spark, small_dir).toPandas()
+def test_loaded_models_predict_what_the_trained_ones_do(spark, sample_dir, split):
+    rows = models.ensemble_refit_reload(spark, sample_dir).toPandas()
+    twice = pd.concat([split.assign(side="train"), split.assign(side="test")], ignore_index=True)
+    assert macro_f1(rows.target, rows.predicted) > rule_f1(twice, twice.side == "test")
     loaded = np.stack(rows.proba_loaded)
     assert rows.id.is_unique
     assert_probabilities(loaded)
@@ -118,6 +122,50 @@ def test_loaded_models_predict_what_the_trained_ones_do(spark, small_dir):
     assert (rows.predicted == loaded.argmax(axis=1)).all()
 
 
+def test_stored_weights_are_the_best_on_the_validation_side(spark, sample_dir, split):
+    rows = models.vote_weights_publish(spark, sample_dir).toPandas()
+    assert_beats_the_rule(rows.replace({"side": {"validation": "train"}}), split)
+    sizes = pd.crosstab(rows.target, rows.side)
+    assert (abs(sizes.validation - (sizes.validation + sizes.train) / 5) <= 1).all()
+
+    members = np.stack([np.stack(rows[member]) for member in MEMBER_PROBABILITIES], axis=2)
+    judged = (rows.side == "validation").to_numpy()
+    grid = [(a, b, 10 - a - b) for a in range(11) for b in range(11 - a)]
+    best = max(grid, key=lambda it: round(macro_f1(rows.target[judged], (members[judged] @ it).argmax(axis=1)), 12))
+    assert set(zip(rows.tenths_a, rows.tenths_b, rows.tenths_c)) == {best}
+    np.testing.assert_allclose(rows[list(LEVEL_PROBABILITIES)], members @ best / 10)
+
+
+def test_the_vector_holds_the_features_unchanged(spark, tmp_path):
+    places = [{"latitude": 1000.0}, {"longitude": -1e200}, {"latitude": 12.9}]
+    data_dir = write_tables(tmp_path, incidents=[incident(str(n), 10 * n + 5, **it) for n, it in enumerate(places)])
+    data = inputs.training_data(spark, data_dir)
+    table = {row.id: list(row[2:]) for row in features.feature_table_build(spark, data_dir).collect()}
+    assert {row.id: list(row.features) for row in training_vectors(data).collect()} == table
+    voted = Forecaster.train(data, QUICK).predict(inputs.cleaned(spark, data_dir))
+    assert_probabilities(voted.select(*LEVEL_PROBABILITIES).toPandas().to_numpy())
+
+
+def test_training_tasks_follow_from_the_rows_and_not_from_the_cores(spark, small_dir, monkeypatch):
+    vectors = training_vectors(inputs.training_data(spark, small_dir))
+
+    def layout(cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return Examples.of(vectors, max_rows=50_000).rows.select("*", F.spark_partition_id()).collect()
+
+    assert layout(2) == layout(64)
+
+
+def test_boosting_and_the_regression_stop_by_their_losses(spark, sample_dir):
+    data = inputs.training_data(spark, sample_dir)
+    examples, learner = Examples.of(training_vectors(data), data.history.count), BoostedTrees()
+    validated = examples.teach(learner)
+    assert 1 < validated.high.getNumTrees < learner.iterations == 317
+    refitted = learner.refit(examples.balanced(), validated)
+    assert refitted.high.getNumTrees == validated.high.getNumTrees
+    assert 15 < examples.teach(Logistic()).model.summary.totalIterations < Logistic().iterations
+
+
 def test_open_incidents_are_assessed_once_each(spark, sample_dir):
     found = models.score_open_incidents(spark, sample_dir).toPandas().set_index("id")
     still_open = f"""WITH {CLEANED} SELECT DISTINCT id, requires_road_closure IS TRUE AS closure
