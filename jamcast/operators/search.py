@@ -6,7 +6,8 @@ matches by equi-joins. Equal filters are worked out once, however many searches
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import batched, chain, pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -50,6 +51,9 @@ DEFAULT_PAGE_SIZE = 20
 BLOCKS = 100_000
 MIN_BLOCK_ROWS = 1024
 
+# The blocks that pages touch are read as at most this many ranges.
+SCANNED_RANGES = 64
+
 # Pages meet numbered matches in stretches of this many row numbers.
 STRETCH_ROWS = 128
 
@@ -74,9 +78,13 @@ class Page:
 
 @dataclass(frozen=True)
 class Listing:
-    """The incident list, one row per id with its ``copies``, in ``block``s of ascending ids."""
+    """The incident list, one row per id with its ``copies``, stored in the order of their ids.
+
+    ``serial`` rises in that order, and a ``block`` is a range of ``block_rows`` serials.
+    """
 
     rows: DataFrame
+    block_rows: int
 
     @classmethod
     def build(cls, cleaned: DataFrame) -> Self:
@@ -84,7 +92,7 @@ class Listing:
         in_order = collapse_copies(cleaned.selectExpr(*LISTED_COLUMNS)).orderBy("id")
         staged = stage(in_order.withColumn("serial", F.monotonically_increasing_id()))
         block_rows = max(staged.rows // BLOCKS, MIN_BLOCK_ROWS)
-        return cls(staged.frame.selectExpr("* EXCEPT (serial)", f"serial DIV {block_rows} AS block"))
+        return cls(staged.frame.selectExpr("*", f"serial DIV {block_rows} AS block"), block_rows)
 
     def search(
         self, wanted: Mapping[str, str], page: int = DEFAULT_PAGE, page_size: int = DEFAULT_PAGE_SIZE
@@ -98,33 +106,49 @@ class Listing:
         for field, value in wanted.items():
             matches = matches.where(F.col(field) == value) if value else matches
         total = matches.agg(F.sum("copies")).first()[0] or 0
-        events = Listing(matches)._page(page, page_size).orderBy("row_no")
+        events = Listing(matches, self.block_rows)._page(page, page_size).orderBy("row_no")
         return Page(events, total, -(-total // page_size))
 
     def pages(self, searches: DataFrame) -> DataFrame:
         """The rows on each valid search's page, numbered as ``row_no`` among its matches by id.
 
-        Match counts per block tell where each block's numbers start. Only blocks that a page
-        touches are then numbered row by row, each on its own.
+        Counts per block and combination of values tell where each block's numbers start. Only the
+        blocks that a page touches are read again. Their matches are numbered without the listed
+        columns, which are fetched last, for the rows that are shown.
         """
-        valid = pin(parse_searches(searches).where("is_valid")).frame
+        valid = parse_searches(searches).where("is_valid")
         filters = _Filters.of(valid, self.rows)
-        matches = filters.matches(self.rows)
-        blocks = pin(_block_spans(matches)).frame
-        totals = filters.with_totals(valid, blocks).where("total > 0")
-        pages = _by_stretch(
-            totals.selectExpr(
-                "search_id",
-                "filter_id",
-                "(page - 1L) * page_size + 1 AS first_no",
-                "least(bigint(page) * page_size, total) AS last_no",
-            )
+        kinds = self.rows.groupBy("block", *SEARCH_FIELDS).agg(F.sum("copies").alias("copies"))
+        blocks = pin(_block_spans(filters.matches(kinds))).frame
+        spans = filters.with_totals(valid, blocks).selectExpr(
+            "search_id",
+            "filter_id",
+            "(page - 1L) * page_size + 1 AS first_no",
+            "least(bigint(page) * page_size, coalesce(total, 0)) AS last_no",
+        )
+        pages = pin(_by_stretch(spans))
+        asked_for = replace(pages, frame=pages.frame.select(*_STRETCH).distinct())
+        touched = pin(
+            having_key_in(_by_stretch(blocks), asked_for, *_STRETCH).select("filter_id", "block", "before").distinct(),
+            blocks=F.collect_set("block"),
         )
-        asked_for = pin(pages.select(*_STRETCH).distinct())
-        touched = having_key_in(_by_stretch(blocks), asked_for, *_STRETCH)
-        numbered = _numbered(matches, pin(touched.select("filter_id", "block", "before").distinct()))
-        shown = pin(having_key_in(_by_stretch(numbered), asked_for, *_STRETCH))
-        return _fill(pages, shown)
+        nearby = self._in_blocks(touched.figures["blocks"])
+        numbered = _numbered(filters.matches(nearby.select("serial", "block", "copies", *SEARCH_FIELDS)), touched)
+        shown = having_key_in(_by_stretch(numbered), asked_for, *_STRETCH)
+        return _fill(pages, shown.join(nearby.select("serial", *LISTED_COLUMNS), "serial"))
+
+    def _in_blocks(self, blocks: list[int]) -> DataFrame:
+        """The rows of a few ranges of serials that cover the blocks; the scan skips all others."""
+        if not blocks:
+            return self.rows.limit(0)
+        blocks = sorted(blocks)
+        widest_gaps = sorted(pairwise(blocks), key=lambda gap: gap[0] - gap[1])[: SCANNED_RANGES - 1]
+        edges = [blocks[0], *chain(*sorted(gap for gap in widest_gaps if gap[1] - gap[0] > 1)), blocks[-1]]
+        ranges = [
+            f"serial >= {first * self.block_rows}L AND serial < {(last + 1) * self.block_rows}L"
+            for first, last in batched(edges, 2)
+        ]
+        return self.rows.where(" OR ".join(ranges))
 
     def _page(self, page: int, page_size: int) -> DataFrame:
         first, last = (page - 1) * page_size + 1, page * page_size
@@ -152,17 +176,14 @@ class _Filters:
 
     @classmethod
     def of(cls, searches: DataFrame, incidents: DataFrame) -> Self:
-        distinct = searches.select(*_FILTER).distinct()
-        numbered, combinations = run_concurrently(
-            lambda: pin(distinct.withColumn("filter_id", F.monotonically_increasing_id())),
-            lambda: pin(incidents.selectExpr(*_HAS_VALUES).distinct()),
-        )
+        numbered = pin(searches.groupBy(*_FILTER).agg(F.min("search_id").alias("filter_id")))
         blanked = [
             f"if(shape & {1 << bit} = 0, '', has_{field}) AS wanted_{field}"
             for bit, field in enumerate(SEARCH_FIELDS)
         ]
         offers = (
-            combinations.spread()
+            incidents.selectExpr(*_HAS_VALUES)
+            .distinct()
             .selectExpr("*", f"explode(sequence(0, {(1 << len(SEARCH_FIELDS)) - 1})) AS shape")
             .selectExpr("*", *blanked)
         )
@@ -177,7 +198,8 @@ class _Filters:
     def with_totals(self, searches: DataFrame, matches: DataFrame) -> DataFrame:
         """Add each search's ``filter_id`` and the ``total`` of its matches' copies, if it has any."""
         totals = matches.groupBy("filter_id").agg(F.expr("sum(copies) AS total"))
-        return join_measured(searches, pin(self.numbered.frame.join(totals, "filter_id")), _FILTER)
+        counted = replace(self.numbered, frame=self.numbered.frame.join(totals, "filter_id"))
+        return join_measured(searches, counted, _FILTER)
 
 
 def parse_searches(searches: DataFrame) -> DataFrame:
@@ -202,10 +224,14 @@ def parse_searches(searches: DataFrame) -> DataFrame:
 
 
 def search_totals(cleaned: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each search's number of matches and of pages; null for an invalid search."""
+    """Each search's number of matches and of pages; null for an invalid search.
+
+    A row counts once unless it has ``copies``.
+    """
+    copies = F.sum("copies") if "copies" in cleaned.columns else F.count("*")
     parsed, kinds = run_concurrently(
         lambda: pin(parse_searches(searches)).frame,
-        lambda: pin(collapse_copies(cleaned.select(*SEARCH_FIELDS))).frame,
+        lambda: pin(cleaned.groupBy(*SEARCH_FIELDS).agg(copies.alias("copies"))).frame,
     )
     filters = _Filters.of(parsed.where("is_valid"), kinds)
     return (
@@ -239,21 +265,21 @@ def _block_spans(matches: DataFrame) -> DataFrame:
 
 def _numbered(matches: DataFrame, touched: Measured) -> DataFrame:
     """The matches in the touched blocks, with the first and last row number of their copies."""
-    through = "sum(copies) OVER (PARTITION BY filter_id, block ORDER BY id)"
+    through = "sum(copies) OVER (PARTITION BY filter_id, block ORDER BY serial)"
     return (
         join_measured(matches, touched, ["filter_id", "block"], "inner")
         .selectExpr("*", f"before + {through} AS last_no")
-        .selectExpr("filter_id", *LISTED_COLUMNS, "last_no - copies + 1 AS first_no", "last_no")
+        .selectExpr("filter_id", "serial", "last_no - copies + 1 AS first_no", "last_no")
     )
 
 
-def _fill(pages: DataFrame, shown: Measured) -> DataFrame:
+def _fill(pages: Measured, shown: DataFrame) -> DataFrame:
     """One row for each row number that a stretch of a page shares with a numbered incident."""
-    pages = pages.withColumnsRenamed({"first_no": "page_first", "last_no": "page_last"})
-    if fits_broadcast(shown):
-        nearby = join_measured(pages, shown, _STRETCH, "inner")
+    pages = pages.part("search_id", *_STRETCH, "first_no AS page_first", "last_no AS page_last")
+    if fits_broadcast(pages):
+        nearby = join_measured(shown, pages, _STRETCH, "inner")
     else:
-        nearby = answer_calls(pages, "search_id", shown.frame, _STRETCH)
+        nearby = answer_calls(pages.frame, "search_id", shown, _STRETCH)
     row_no = "explode(sequence(greatest(first_no, page_first), least(last_no, page_last))) AS row_no"
     overlapping = nearby.where("first_no <= page_last AND page_first <= last_no")
     return overlapping.selectExpr("search_id", row_no, *LISTED_COLUMNS)
