@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from jamcast.operators.cleaning import clean
 from jamcast.operators.feature_table import TrainingData
 from jamcast.operators.recommendations import Diversions
+from jamcast.operators.search import DEFAULT_PAGE, DEFAULT_PAGE_SIZE, Listing, value_lists
 from jamcast.plans import analytics, feedback_log, preparation, training
+from jamcast.plans.consolidation import Consolidation
 from jamcast.plans.ingest import ingest_exports
-from jamcast.plans.register import CleanedRegister, ZoneRegister
+from jamcast.plans.register import CleanedRegister, ZoneRegister, read_register
 from jamcast.plans.scoring import Scorer
 from jamcast.plans.serving import Snapshot
 from jamcast.plans.similarity_index import SimilarityIndex
 from jamcast.session import build_session
 from jamcast.sources.csv_exports import read_export_folder
-from jamcast.sources.tables import read_incidents, read_parquet, stream_parquet
+from jamcast.sources.tables import read_parquet, stream_parquet
+from jamcast.storage.maintenance import maintain
+from jamcast.storage.scratch import removing_staged_tables
 from jamcast.streaming.feedback import start_accuracy, start_feedback_log
 from jamcast.streaming.incidents import start_csv_ingest, start_upserts
 from jamcast.streaming.requests import start_pairing, start_scoring
@@ -25,7 +30,7 @@ from jamcast.streaming.requests import start_pairing, start_scoring
 SHOWN_ROWS = 100
 
 OPTIONS = {
-    "incidents": "the incident register: Parquet, or CSV if the path ends in .csv",
+    "incidents": "the incident register: Parquet, a .csv file, or a folder of 'ingest' or 'follow-updates'",
     "published": "folder of the models, fitted state, reports and similarity index",
     "output": "folder for this job's results",
     "table": "folder of the table that 'follow-updates' keeps current",
@@ -36,6 +41,13 @@ OPTIONS = {
     "feedback": "Parquet folder of officers' feedback",
     "diversions": "Parquet table of each corridor's detours",
     "event_id": "an incident's id",
+    "log": "folder of the feedback log that 'follow-feedback' keeps",
+    "searches": "Parquet table of logged searches of the incident list",
+    "name": "a report's name, like dashboard_summary or hotspots",
+    "filters": 'wanted values as JSON, like {"priority": "High"}',
+    "page": "the page to show, from 1",
+    "page_size": "incidents per page",
+    "only_if_better": "keep the published models unless the new ones score better",
     "every": "keep polling at this interval, like '1 minute'; by default, stop when caught up",
 }
 
@@ -45,13 +57,30 @@ def train(spark: SparkSession, incidents: str, published: str) -> DataFrame:
     return training.train_and_publish(spark, incidents, published)
 
 
+def consolidate(
+    spark: SparkSession, exports: str, incidents: str, updates: str, diversions: str, output: str
+) -> DataFrame:
+    """Merge CSV files, a snapshot and its updates into one register, then train and publish on it."""
+    return Consolidation(spark, output).run(
+        read_export_folder(spark, exports),
+        read_register(spark, incidents),
+        read_parquet(spark, updates, "incident_updates"),
+        read_parquet(spark, diversions, "diversions"),
+    )
+
+
+def weigh(spark: SparkSession, incidents: str, published: str) -> None:
+    """Train the members, choose their best voting weights, and publish both for scoring."""
+    training.publish_vote_weights(_training_data(spark, incidents), published)
+
+
 def tune(spark: SparkSession, incidents: str, published: str) -> DataFrame:
     """Search the boosted member's settings; the next training in the folder uses the best."""
     return training.tune_boosted_member(_training_data(spark, incidents), published)
 
 
 def retrain(
-    spark: SparkSession, incidents: str, requests: str, feedback: str, published: str
+    spark: SparkSession, incidents: str, requests: str, feedback: str, published: str, only_if_better: bool = False
 ) -> DataFrame:
     """Replace the published models by ones that also learn from officers' feedback."""
     return training.retrain_with_feedback(
@@ -59,6 +88,7 @@ def retrain(
         read_parquet(spark, requests, "predict_requests"),
         read_parquet(spark, feedback, "officer_feedback"),
         published,
+        only_if_better,
     )
 
 
@@ -67,6 +97,53 @@ def status(spark: SparkSession, incidents: str, published: str) -> DataFrame:
     return Snapshot.load(spark, incidents, published).status()
 
 
+def report(spark: SparkSession, published: str, name: str = "dashboard_summary") -> DataFrame:
+    """Show one of the published reports."""
+    reports = analytics.published_reports(spark, published)
+    if name not in reports:
+        raise ValueError(f"there is no report {name!r}; choose from {', '.join(reports)}")
+    columns = reports[name].columns
+    return reports[name].orderBy(next(it for it in ("sort_order", "dow", *columns) if it in columns))
+
+
+def hotspots(spark: SparkSession, published: str) -> DataFrame:
+    """Show the published high-priority road closures."""
+    return report(spark, published, "hotspots")
+
+
+def values(spark: SparkSession, incidents: str) -> DataFrame:
+    """Show the corridors, zones, causes and corporations that a search can be offered."""
+    return value_lists(clean(read_register(spark, incidents))).orderBy("list_name", "sort_order")
+
+
+def events(
+    spark: SparkSession,
+    incidents: str,
+    filters: str = "{}",
+    page: int = DEFAULT_PAGE,
+    page_size: int = DEFAULT_PAGE_SIZE,
+) -> DataFrame:
+    """Show one page of the incidents that match some filters, with their total."""
+    found = Listing.build(clean(read_register(spark, incidents))).search(json.loads(filters), page, page_size)
+    return found.events.selectExpr("*", f"{found.total}L AS total", f"{found.page_count}L AS page_count")
+
+
+def export_documents(spark: SparkSession, incidents: str, published: str, searches: str, output: str) -> None:
+    """Write the reports, map data, value lists and searched pages as JSON documents."""
+    logged = read_parquet(spark, searches, "event_searches")
+    Snapshot.load(spark, incidents, published).export_documents(logged, output)
+
+
+def export_feedback(spark: SparkSession, log: str, output: str) -> DataFrame:
+    """Write all records of a feedback log with their total and accuracy."""
+    return feedback_log.export_feedback_log(spark, log, output).orderBy("record_no")
+
+
+def compact(spark: SparkSession, output: str) -> None:
+    """Compact the tables in a stopped feed's folder, and print the paths that are then safe to delete."""
+    print(*maintain(spark, output).left, sep="\n")
+
+
 def similar(spark: SparkSession, published: str, event_id: str) -> DataFrame:
     """Show the past incidents most similar to one incident."""
     return SimilarityIndex.open(spark, published).matches_of(event_id)
@@ -104,7 +181,7 @@ def follow_updates(
 ) -> None:
     """Keep a cleaned table of every incident's newest version."""
     register = CleanedRegister(spark, table)
-    register.start_from(read_incidents(spark, incidents))
+    register.start_from(read_register(spark, incidents))
     arriving = stream_parquet(spark, updates, "incident_updates")
     start_upserts(arriving, register, every).awaitTermination()
 
@@ -114,7 +191,7 @@ def follow_zones(
 ) -> DataFrame:
     """Keep each zone's counts of open incidents current."""
     register = ZoneRegister(spark, output)
-    register.start_from(read_incidents(spark, incidents))
+    register.start_from(read_register(spark, incidents))
     arriving = stream_parquet(spark, updates, "incident_updates")
     start_upserts(arriving, register, every).awaitTermination()
     return register.summary()
@@ -169,9 +246,18 @@ def follow_accuracy(
 
 COMMANDS = (
     train,
+    consolidate,
+    weigh,
     tune,
     retrain,
     status,
+    report,
+    hotspots,
+    values,
+    events,
+    export_documents,
+    export_feedback,
+    compact,
     similar,
     refresh,
     ingest,
@@ -196,13 +282,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.set_defaults(command=command)
         for option in list(inspect.signature(command).parameters.values())[1:]:
             flag = f"--{option.name.replace('_', '-')}"
-            options.add_argument(flag, required=option.default is not None, help=OPTIONS[option.name])
+            options.add_argument(flag, help=OPTIONS[option.name], **_parsing_of(option))
+
+    given, spark = vars(parser.parse_args(arguments)), build_session()
+    with removing_staged_tables(spark):
+        summary = given.pop("command")(spark, **given)
+        if summary is not None:
+            summary.show(SHOWN_ROWS, truncate=False)
+
 
-    given = vars(parser.parse_args(arguments))
-    summary = given.pop("command")(build_session(), **given)
-    if summary is not None:
-        summary.show(SHOWN_ROWS, truncate=False)
+def _parsing_of(option: inspect.Parameter) -> dict:
+    if option.annotation is bool:
+        return {"action": "store_true"}
+    if option.default is option.empty:
+        return {"required": True}
+    return {"default": option.default, "type": int if option.annotation is int else str}
 
 
 def _training_data(spark: SparkSession, incidents: str) -> TrainingData:
-    return TrainingData.from_cleaned(clean(read_incidents(spark, incidents)))
+    return TrainingData.from_cleaned(clean(read_register(spark, incidents)))

@@ -96,6 +96,12 @@ class FittedState:
         )
         return cls(history.thresholds, _measured(join_measured(counts, medians, [*GROUP_KEY, "events"])))
 
+    @classmethod
+    def fit_codes(cls, timed: DataFrame) -> Self:
+        """A state with nothing but the category codes, which need no class and no quantile."""
+        sizes = stats.group_sizes(timed, stats.by_each(stats.CATEGORY_COLUMNS))
+        return cls(Thresholds(None, None), _measured(stats.with_codes(sizes)))
+
     @classmethod
     def load(cls, version: Version) -> Self:
         """Read a saved state; the training data isn't needed."""

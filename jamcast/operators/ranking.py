@@ -1,6 +1,6 @@
-"""Gapless row numbers without sorting an unbounded group in one task."""
+"""Gapless row numbers and running sums, without sorting an unbounded group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,29 @@ def with_row_number(
     return shifted.select(*table.frame.columns, F.expr("_serial + _shift").alias(name))
 
 
+def with_running_sums(
+    table: Measured, sums: Mapping[str, str], order: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    """Add each named sum of a column over the rows up to this one, for each value of ``within``.
+
+    Like row numbers, the sums of a large table are taken per range and shifted by those before it.
+    """
+
+    def running(*groups: str, by: Sequence[str]) -> dict[str, Column]:
+        return {name: F.sum(column).over(Window.partitionBy(*groups).orderBy(*by)) for name, column in sums.items()}
+
+    if table.size_bytes <= ONE_TASK_BYTES:
+        return table.frame.withColumns(running(*within, by=order))
+
+    ranges = pin(table.frame.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())).frame
+    totals = ranges.groupBy(*within, "_range").agg(*[F.sum(column).alias(column) for column in sums.values()])
+    before = [(total - F.col(sums[name])).alias(name) for name, total in running(*within, by=["_range"]).items()]
+    shifted = join_measured(ranges, pin(totals.select(*within, "_range", *before)), [*within, "_range"], "inner")
+    return shifted.withColumns(
+        {name: F.col(name) + own for name, own in running(*within, "_range", by=order).items()}
+    ).drop("_range")
+
+
 def with_sort_order(
     rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from jamcast.functions.levels import HIGH
 from jamcast.functions.times import DAY_NAMES, utc_date, utc_hour
 from jamcast.functions.values import pick, round_half_up
+from jamcast.operators.labelling import History
 from jamcast.operators.quantiles import exact_quantiles
 from jamcast.operators.ranking import with_sort_order
+from jamcast.storage.scratch import stage
 
 # All that the reports read of an incident, besides its duration, closure flag and target.
 REPORT_COLUMNS = (
@@ -57,9 +59,9 @@ def events_by_zone(labelled: DataFrame) -> DataFrame:
     return _most_first(_count_by(labelled, "zone"))
 
 
-def median_duration_by_cause(labelled: DataFrame) -> DataFrame:
-    """The exact median duration of each cause, longest first."""
-    medians = exact_quantiles(labelled, ["event_cause"], "duration_mins", {"median_mins": 0.5})
+def median_duration_by_cause(labelled: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """The exact median duration of each cause, longest first. Give ``max_rows`` for stored rows."""
+    medians = exact_quantiles(labelled, ["event_cause"], "duration_mins", {"median_mins": 0.5}, max_rows)
     return _most_first(medians.drop("events"))
 
 
@@ -123,9 +125,13 @@ def hotspot_grid(labelled: DataFrame, cells_per_degree: int = MAP_CELLS_PER_DEGR
     )
 
 
-def dashboard_summary(labelled: DataFrame) -> DataFrame:
-    """The seven headline figures, in one row."""
-    middle = exact_quantiles(labelled, [], "duration_mins", {"median": 0.5}).collect()
+def dashboard_summary(labelled: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """The seven headline figures, in one row. Give ``max_rows`` for stored rows; others are staged."""
+    if max_rows is None:
+        read = ("priority", "requires_road_closure", "event_type", "duration_mins", "corridor", "zone")
+        staged = stage(labelled.select(*read))
+        labelled, max_rows = staged.frame, staged.rows
+    middle = exact_quantiles(labelled, [], "duration_mins", {"median": 0.5}, max_rows).collect()
     median = F.lit(middle[0].median if middle else None).cast("double")
     return labelled.agg(
         F.expr("count(1) AS total_events"),
@@ -157,6 +163,13 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def build_report(name: str, history: History) -> DataFrame:
+    """A report of a labelled history, whose rows are stored and counted already."""
+    report = REPORTS[name]
+    needs_median = report in (dashboard_summary, median_duration_by_cause)
+    return report(history.rows, history.count) if needs_median else report(history.rows)
+
+
 def as_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Reports as one table of ``report``, ``label`` and ``value``; hotspots are only counted."""
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.operators.feedback import daily_accuracy, daily_tally, prediction_correct
+from jamcast.operators.feedback import accuracy_of, daily_accuracy, daily_tally, prediction_correct
 from jamcast.operators.ranking import with_row_number
 from jamcast.session import run_concurrently
 from jamcast.storage.outputs import OutputFolder
 from jamcast.storage.tables import Log, keyed_batch
 
 FEEDBACK_ID_FORMAT = "FB%04d"
+LOG_RECORDS = "feedback_records"
+LOG_FIGURES = "feedback_figures"
 
 _LOG = "feedback"
 _LOG_SIZE = "feedback_size.json"
@@ -42,6 +44,20 @@ def read_feedback_log(spark: SparkSession, log_dir: str) -> DataFrame:
     return Log(OutputFolder(spark, log_dir), _LOG, key="post_id").read()
 
 
+def export_feedback_log(spark: SparkSession, log_dir: str, output_dir: str) -> DataFrame:
+    """Write a log's records and its ``LOG_FIGURES`` to another folder, and return both as one table.
+
+    ``record_no`` is a record's place in the log, from 1. The figures are taken from the written
+    records, so both show the same state even if the log grows meanwhile.
+    """
+    number = f"bigint(substr(feedback_id, {FEEDBACK_ID_FORMAT.index('%') + 1})) + 1 AS record_no"
+    with OutputFolder(spark, output_dir).commit() as version:
+        records = version.write(LOG_RECORDS, read_feedback_log(spark, log_dir).selectExpr(number, "*"))
+        figures = version.write(LOG_FIGURES, accuracy_of(records))
+    values = zip(figures.dtypes, figures.first())
+    return records.withColumns({name: F.lit(value).cast(kind) for (name, kind), value in values})
+
+
 def tally_feedback(posts: DataFrame, output_dir: str) -> None:
     """Add the posts that weren't counted yet to the stored daily and running accuracy."""
     folder = OutputFolder(posts.sparkSession, output_dir)

@@ -6,13 +6,17 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamcast.operators import documents
 from jamcast.operators.cleaning import clean
 from jamcast.operators.labelling import THRESHOLDS_FILE, Thresholds
-from jamcast.operators.search import VALUE_LISTS, Listing
+from jamcast.operators.search import VALUE_LISTS, Listing, search_totals, value_lists
 from jamcast.plans.analytics import REPORTS_FOLDER, read_reports
-from jamcast.sources.tables import read_incidents
+from jamcast.plans.register import read_register
+from jamcast.session import run_concurrently
 from jamcast.storage.outputs import OutputFolder
 
+DOCUMENTS = "documents"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -28,7 +32,7 @@ class Snapshot:
         version = OutputFolder(spark, published_dir).latest(REPORTS_FOLDER)
         thresholds = Thresholds.load(spark, version.require(THRESHOLDS_FILE))
         reports = read_reports(version)
-        return cls(thresholds, reports, Listing.build(clean(read_incidents(spark, incidents_path))))
+        return cls(thresholds, reports, Listing.build(clean(read_register(spark, incidents_path))))
 
     def status(self) -> DataFrame:
         """One row that states what is being served."""
@@ -41,3 +45,18 @@ class Snapshot:
             **self.thresholds.as_columns(),
         }
         return self.listing.rows.agg(*[figure.alias(name) for name, figure in figures.items()])
+
+    def export_documents(self, searches: DataFrame, output_dir: str) -> DataFrame:
+        """Replace a folder's JSON documents by those of the reports, value lists and searches."""
+        values, totals, pages = run_concurrently(
+            lambda: value_lists(self.listing.rows),
+            lambda: search_totals(self.listing.rows, searches),
+            lambda: self.listing.pages(searches),
+        )
+        everything = (
+            documents.report_documents(self.reports)
+            .union(documents.value_list_documents(values))
+            .union(documents.search_documents(totals, pages))
+        )
+        with OutputFolder(searches.sparkSession, output_dir).commit() as version:
+            return version.write(DOCUMENTS, everything)

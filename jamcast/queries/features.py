@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from jamcast.models.experiments import holdout_features
 from jamcast.operators import features
 from jamcast.operators.cleaning import clean
+from jamcast.operators.drift import feature_drift
 from jamcast.operators.feature_table import with_features
-from jamcast.operators.fitted_state import FITTED_CODES, FITTED_FEATURES, FITTED_STATISTICS
+from jamcast.operators.fitted_state import FITTED_CODES, FITTED_FEATURES, FITTED_STATISTICS, FittedState
 from jamcast.operators.labelling import with_target
 from jamcast.operators.versions import updates_of_new_ids
 from jamcast.plans.preparation import fit_state
@@ -36,12 +37,14 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_stat_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted medians, loads and rates of every incident, with defaults for unseen keys."""
-    return _fitted(spark, data_dir, *FITTED_STATISTICS)
+    cleaned = inputs.cleaned(spark, data_dir)
+    return fit_state(cleaned).attach(cleaned, FITTED_STATISTICS).select("id", *FITTED_STATISTICS)
 
 
 def category_code_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted codes of every incident's categories; an unseen value gets 0."""
-    return _fitted(spark, data_dir, *FITTED_CODES)
+    codes = FittedState.fit_codes(inputs.timed(spark, data_dir))
+    return codes.attach(inputs.cleaned(spark, data_dir), FITTED_CODES).select("id", *FITTED_CODES)
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +74,11 @@ def new_incident_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.model_inputs(featured, "id", "status", "duration_mins", "target")
 
 
-def _own(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return features.with_own_features(inputs.cleaned(spark, data_dir)).selectExpr("id", *names)
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of the posted events has moved from the training data."""
+    data = inputs.training_data(spark, data_dir)
+    return feature_drift(data.featured(data.history.rows), with_features(inputs.events(spark, data_dir), data.state))
 
 
-def _fitted(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    cleaned = inputs.cleaned(spark, data_dir)
-    return fit_state(cleaned).attach(cleaned, names).selectExpr("id", *names)
+def _own(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    return features.with_own_features(inputs.cleaned(spark, data_dir)).selectExpr("id", *names)

@@ -124,3 +124,25 @@ WITH {STATE}, {MERGED},
 unknown_ids AS (FROM merged ANTI JOIN incidents USING (id)),
 arrivals AS (SELECT *, {target()} AS target FROM ({cleaning("unknown_ids")}))
 {_model_inputs("id, status, duration_mins, target", "arrivals")}"""
+
+FEATURE_DRIFT_REPORT = f"""
+WITH {STATE}, {EVENTS},
+inputs AS MATERIALIZED (
+    {_model_inputs("false AS is_posted", "labelled")} UNION ALL {_model_inputs("true", "posted")}),
+sizes AS (
+    SELECT count(*) FILTER (NOT is_posted) AS training_rows, count(*) FILTER (is_posted) AS request_rows
+    FROM inputs),
+shares AS (
+    SELECT feature, is_posted, x,
+           count(*) FILTER (NOT is_posted) OVER up_to / training_rows AS of_training,
+           count(*) FILTER (is_posted) OVER up_to / request_rows AS of_requests,
+           min(x) FILTER (NOT is_posted) OVER whole AS low, max(x) FILTER (NOT is_posted) OVER whole AS high
+    FROM (SELECT feature, is_posted, round(number, 9) AS x
+          FROM inputs UNPIVOT (number FOR feature IN ({each("$", FEATURES)}))), sizes
+    WHERE training_rows > 0 AND request_rows > 0
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY x))
+SELECT feature, training_rows, request_rows, max(abs(of_training - of_requests)) AS ks_distance,
+       sum((is_posted AND x < low)::INT)::BIGINT AS below_range,
+       sum((is_posted AND x > high)::INT)::BIGINT AS above_range
+FROM (SELECT unnest({list(FEATURES)}) AS feature, * FROM sizes) LEFT JOIN shares USING (feature)
+GROUP BY ALL"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jamcast.operators import feedback, metrics
-from jamcast.plans.feedback_log import append_feedback, read_feedback_log
+from jamcast.plans.feedback_log import append_feedback, export_feedback_log, read_feedback_log
 from jamcast.queries import inputs
 from jamcast.sources.tables import read_table
 from jamcast.storage.scratch import scratch_path
@@ -16,6 +16,13 @@ def feedback_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feedback_log(spark, log_dir)
 
 
+def feedback_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the posts, then list them with their total and accuracy from the log alone."""
+    log_dir = scratch_path(spark, "feedback")
+    append_feedback(_posts(spark, data_dir), log_dir)
+    return export_feedback_log(spark, log_dir, scratch_path(spark, "feedback-export"))
+
+
 def feedback_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the predictions were right."""
     return feedback.overall_accuracy(_posts(spark, data_dir))

@@ -30,6 +30,10 @@ SELECT count(*) AS total, count(*) FILTER (prediction_correct) AS correct,
        {tenths("100 * correct / nullif(total, 0)")} AS accuracy_pct
 FROM posts"""
 
+FEEDBACK_LOG_READ = f"""
+SELECT row_number() OVER (ORDER BY submitted_at, post_id) AS record_no, *
+FROM ({FEEDBACK_LOG_APPEND}), ({FEEDBACK_ACCURACY})"""
+
 FEEDBACK_CONFUSION_MATRIX = f"""
 WITH {_MATRIX}
 SELECT *, posts / nullif(sum(posts) OVER (PARTITION BY actual_level), 0) AS share_of_actual

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jamcast.operators import reports
+from jamcast.operators.demand import peak_demand
 from jamcast.plans import analytics
 from jamcast.plans.register import Register
 from jamcast.plans.serving import Snapshot
@@ -99,6 +100,22 @@ def analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the reports, start the serving side on them, and state what it serves."""
+    return _snapshot(spark, data_dir).status()
+
+
+def dashboard_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the answer to each read of the dashboard, and to each logged search, as a JSON document."""
+    searches = read_table(spark, data_dir, "event_searches")
+    return _snapshot(spark, data_dir).export_documents(searches, scratch_path(spark, "documents"))
+
+
+def station_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most incidents, personnel and barricades that each police station needed at once."""
+    columns = ("id", "police_station", "event_cause", "start_datetime", "actual_end")
+    return peak_demand(inputs.labelled(spark, data_dir, *columns).distinct())
+
+
+def _snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
     output_dir = scratch_path(spark, "reports")
     analytics.publish_reports(read_table(spark, data_dir, "incidents"), output_dir)
-    return Snapshot.load(spark, table_path(data_dir, "incidents"), output_dir).status()
+    return Snapshot.load(spark, table_path(data_dir, "incidents"), output_dir)

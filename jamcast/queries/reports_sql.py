@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``jamcast.queries.reports``."""
 
-from jamcast.queries.inputs_sql import LABELLED, MERGED, cleaning, target, tenths
+from jamcast.queries.inputs_sql import LABELLED, MERGED, cleaning, severity, target, tenths
 
 
 def _ranked(key: str, figure: str, name: str) -> str:
@@ -92,3 +92,21 @@ SELECT count(*) AS total_events, count(DISTINCT corridor) AS corridors,
        (SELECT count(*) FROM ({_HOTSPOTS})) AS hotspot_rows,
        (SELECT p33 FROM thresholds) AS p33, (SELECT p66 FROM thresholds) AS p66
 FROM cleaned"""
+
+STATION_PEAK_DEMAND = f"""
+WITH {LABELLED},
+needs AS (
+    SELECT DISTINCT id, police_station, start_datetime, actual_end, duration_mins, 2 * target AS barricades,
+           [[2, 2, 2, 2, 3], [6, 6, 6, 8, 10], [14, 14, 14, 18, 23]]
+               [target + 1][{severity("event_cause")}] AS personnel
+    FROM labelled),
+at_starts AS (
+    SELECT own.id, own.police_station, own.start_datetime, own.personnel * own.duration_mins / 60 AS hours,
+           count(*) AS active, sum(other.personnel) AS officers, sum(other.barricades) AS blocks
+    FROM needs own JOIN needs other ON own.police_station = other.police_station
+     AND other.start_datetime <= own.start_datetime AND own.start_datetime < other.actual_end
+    GROUP BY ALL)
+SELECT police_station, count(*) AS events, max(active) AS peak_events, max(officers)::BIGINT AS peak_personnel,
+       max(blocks)::BIGINT AS peak_barricades,
+       first(start_datetime ORDER BY officers DESC, start_datetime) AS peak_at, sum(hours) AS personnel_hours
+FROM at_starts GROUP BY police_station"""

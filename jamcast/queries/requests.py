@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.levels import LEVEL_PROBABILITIES
 from jamcast.operators import recommendations as advice
-from jamcast.plans.preparation import fit_state
+from jamcast.operators.fitted_state import FittedState
 from jamcast.plans.scoring import validate_requests
 from jamcast.queries import inputs
 from jamcast.sources.requests import ACCEPTED, EVENT_COLUMNS
@@ -27,7 +27,7 @@ def request_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted category values that training never saw, and that scoring therefore encodes as 0."""
-    return fit_state(inputs.cleaned(spark, data_dir)).unseen_categories(inputs.events(spark, data_dir))
+    return FittedState.fit_codes(inputs.timed(spark, data_dir)).unseen_categories(inputs.events(spark, data_dir))
 
 
 def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,27 @@
 """The jobs end to end: what they store, and what other jobs make of it."""
 
+import json
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from jamcast import cli
+from jamcast.models.ensemble import Ensemble, NoHistoryError
 from jamcast.models.forecaster import Forecaster
+from jamcast.models.members import Forest
 from jamcast.models.tuning import SEARCH_SPACE
+from jamcast.operators.features import FEATURES
 from jamcast.operators.reports import as_figures
 from jamcast.plans import analytics, scoring, training
 from jamcast.plans.serving import Snapshot
 from jamcast.plans.similarity_index import SimilarityIndex
 from jamcast.queries import inputs, models, reports_sql, requests_sql, streams
 from jamcast.queries.inputs_sql import CLEANED, EVENTS, LABELLED
+from jamcast.sources.requests import posted_events
 from jamcast.sources.tables import MissingColumnsError, read_table, table_path
 from jamcast.storage.outputs import MissingOutputError, OutputFolder
-from tests.support import QUICK, assert_same_rows, run_sql
+from tests.support import QUICK, START, assert_same_rows, frame, run_sql
 
 COUNTS = f"""WITH {LABELLED}
     SELECT (SELECT count(*) FROM incidents) AS rows_loaded, labelled_rows AS training_rows,
@@ -64,15 +71,19 @@ def test_a_register_without_a_required_column_is_refused(spark, small_dir, tmp_p
         training.train_and_publish(spark, path, str(tmp_path / "published"))
 
 
-def test_a_service_can_start_without_a_history_but_never_returns_to_that(
-    spark, empty_dir, small_dir, tmp_path
-):
-    nothing, folder = table_path(empty_dir, "incidents"), str(tmp_path)
-    assert training.train_and_publish(spark, nothing, folder).first().training_rows == 0
-    scorer = scoring.Scorer.load(folder, read_table(spark, small_dir, "diversions"))
-    assert scorer.plan(inputs.events(spark, small_dir)).select("confidence_pct").first()[0] == 33.3
-    with pytest.raises(training.NoHistoryError):
-        training.train_and_publish(spark, nothing, folder)
+def test_nothing_is_published_or_served_without_a_history(spark, empty_dir, small_dir, tmp_path):
+    folder, diversions = str(tmp_path), read_table(spark, small_dir, "diversions")
+    with pytest.raises(NoHistoryError):
+        training.train_and_publish(spark, table_path(empty_dir, "incidents"), folder)
+    with pytest.raises(NoHistoryError):
+        training.publish_forecaster(inputs.training_data(spark, empty_dir), folder)
+    with pytest.raises(MissingOutputError, match="models"):
+        scoring.Scorer.load(folder, diversions)
+
+    with OutputFolder(spark, folder).commit() as version:
+        version.write_json("models/ensemble.json", {"features": FEATURES, **dict.fromkeys(QUICK._fields, {})})
+    with pytest.raises(MissingOutputError, match="models/boosted"):
+        Ensemble.load(version)
 
 
 @pytest.mark.parametrize("query", [models.score_requests, streams.score_requests_stream])
@@ -109,6 +120,29 @@ def test_retraining_replaces_the_models_and_keeps_the_reports(spark, small_dir,
     assert_same_rows(status, run_sql(reports_sql.SERVING_SNAPSHOT_LOAD, small_dir))
 
 
+def test_retraining_learns_the_reported_levels_and_can_keep_better_models(spark, small_dir, tmp_path):
+    folder, data = OutputFolder(spark, str(tmp_path)), inputs.training_data(spark, small_dir)
+    previous = training.publish_forecaster(data, folder.root, QUICK._replace(forest=Forest()))
+    with folder.commit() as version:
+        replace(previous, ensemble=replace(previous.ensemble, weights=(0.0, 1.0, 0.0))).save(version)
+    # Made-up events of a new kind, which officers always report as Medium although they close a road.
+    body = json.dumps({"event_cause": "drill", "start_datetime": None, "requires_road_closure": True, "latitude": 80})
+    requests = frame(spark, "predict_requests", [{"request_id": n, "body": body} for n in range(400)])
+    posts = [{"post_id": n, "request_id": n, "submitted_at": START, "actual_level": 1} for n in range(400)]
+
+    def retrain() -> dict:
+        feedback = frame(spark, "officer_feedback", posts)
+        report = training.retrain_with_feedback(data, requests, feedback, folder.root, only_if_better=True)
+        return dict(report.select("model", "accuracy").collect())
+
+    assert retrain() == {"previous": 0, "retrained": 1}
+    promoted = folder.latest("models")
+    answer = scoring.Scorer.load(folder.root, frame(spark, "diversions", [])).plan(posted_events(requests)).first()
+    assert (answer.congestion_level, answer.p_medium) == (1, answer.proba_b[1])
+    assert retrain() == {"previous": 1, "retrained": 1}
+    assert folder.latest("models") == promoted
+
+
 def test_tuning_keeps_the_trial_with_the_best_validation_score(spark, small_dir, tmp_path):
     data = inputs.training_data(spark, small_dir)
     trials = training.tune_boosted_member(data, str(tmp_path), generations=2, width=2).toPandas()
@@ -174,3 +208,9 @@ def test_commands_work_from_the_published_folder(spark, small_dir, published, tm
 
     added = SimilarityIndex.open(spark, published).matches().where("is_new").first()
     assert added.match_id in run("similar", published=published, event_id=added.id)
+
+    assert "median_duration" in run("report", published=published)
+    assert "latitude" in run("hotspots", published=published)
+    assert "corporations" in run("values", incidents=table)
+    page = run("events", incidents=table, filters='{"priority": "High"}', page=2, page_size=3)
+    assert page.count("|High") == 3 and "|4 " in page

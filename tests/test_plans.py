@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from jamcast.operators import quantiles
 from jamcast.operators.joins import answer_calls, join_measured
 from jamcast.queries import features, incidents, reports, requests, search
 from jamcast.storage.scratch import pin
-from tests.support import executed_plan
+from tests.support import executed_plan, settings
 
 
 def test_a_report_reads_and_parses_only_what_it_needs(spark, small_dir):
@@ -43,6 +44,19 @@ def test_no_nested_loops_and_no_python(spark, small_dir, query):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
 
 
+@pytest.mark.parametrize("query", [features.category_code_features, requests.unseen_category_report])
+def test_codes_need_no_quantile(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(quantiles, "order_statistics", None)
+    assert query(spark, small_dir).count()
+
+
+def test_pages_fetch_their_wide_columns_by_ranges_of_the_list(spark, small_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(search.event_search_pages(spark, small_dir))
+    (wide_scan,) = [line for line in plan.splitlines() if "FileScan" in line and "police_station" in line]
+    assert re.search(r"PushedFilters: \[.*LessThan\(serial", wide_scan)
+
+
 def skewed_join(spark):
     calls = spark.range(0, 9000, 1, 16).selectExpr("id", "if(id % 10 = 0, id, 7) AS key")
     return calls, spark.range(100).selectExpr("id AS key", "id * 2 AS answer")
