@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from jamcast.llm.components import connected_components
 from jamcast.llm.documents import KEY, keyed_texts, unwrap, with_findings
 from jamcast.llm.ragged import Ragged, permutations, scramble
-from jamcast.llm.tiles import exact_share, link_tiles, needed_overlap, overlaps, tile_sides, with_blocks
+from jamcast.llm.tiles import exact_share, link_tiles, needed_overlap, overlaps, with_blocks
 from jamcast.llm.words import SET_DIGEST, set_digests, shingles, split_words, text_slices
-from jamcast.operators.joins import by_size, having_key_in
+from jamcast.operators.joins import by_size
 from jamcast.storage.scratch import Workspace, pin
 
 # Prefixes are made so long that linked sets share this many shingles there. Unrelated texts often
@@ -87,11 +87,10 @@ def _clusters(docs: DataFrame, similarity: float, shingle_words: int, counter_bi
         collapsed = rows.where("size > 0").groupBy("digest")
         sets = work.stage(collapsed.agg(F.min("key").alias("node"), F.count("*").alias("copies"), *shared))
         blocked = with_blocks(sets.frame)
-        sides = tile_sides(_candidate_tiles(blocked, threshold))
+        wanted = pin(blocked.select("node", "block", "copies").join(_partner_blocks(blocked, threshold), "block"))
 
-        wanted = pin(having_key_in(blocked, sides, "block").select("node", "block", "copies"))
         members = texts.toDF("node", "text").join(by_size(wanted), "node").dropDuplicates(["node"])
-        links = pin(link_tiles(sides, members, method.ordered_sets, method.are_linked)).frame
+        links = pin(link_tiles(members, method.ordered_sets, method.are_linked)).frame
         outcomes = pin(
             sets.frame.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .where("links > 0 OR copies > 1")
@@ -105,7 +104,7 @@ def _clusters(docs: DataFrame, similarity: float, shingle_words: int, counter_bi
         return pin(clusters).frame
 
 
-def _candidate_tiles(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _partner_blocks(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Join blocks on their prefix shingles. Each filter takes a block's most favourable member."""
     part, whole = similarity.as_integer_ratio()
     postings = (
@@ -132,6 +131,9 @@ def _candidate_tiles(sets: DataFrame, similarity: Fraction) -> DataFrame:
             F.expr(f"count(1) >= least(min({needed}), {SHARED_PREFIX_SHINGLES}) AS often_enough"),
         )
         .where("early_enough AND often_enough")
+        .selectExpr("stack(2, first, second, second, first) AS (block, partner)")
+        .groupBy("block")
+        .agg(F.collect_set("partner").alias("partners"))
     )
 
 

@@ -21,9 +21,9 @@ from jamcast.llm.components import connected_components
 from jamcast.llm.documents import KEY, keyed_texts, texts_of, unwrap, with_findings
 from jamcast.llm.passages import anchors_of, first_windows, recurring_anchors, repeated_windows
 from jamcast.llm.ragged import Ragged, permutations, ranges, scramble
-from jamcast.llm.tiles import exact_share, link_tiles, needed_overlap, overlaps, tile_sides, with_blocks
+from jamcast.llm.tiles import exact_share, link_tiles, needed_overlap, overlaps, with_blocks
 from jamcast.llm.words import SET_DIGEST, Words, set_digests, shingles, split_words, text_slices
-from jamcast.operators.joins import by_size, join_measured
+from jamcast.operators.joins import join_measured
 from jamcast.storage.scratch import Measured, Workspace, pin
 
 _PARAGRAPH = f"struct<start: long, end: long, digest: {SET_DIGEST}, size: long, bands: array<long>>"
@@ -124,15 +124,17 @@ def _removals(docs: DataFrame, rule: Repeats) -> Measured:
 
         # The texts that either search needs again are fetched from the corpus once.
         wanted = pin(colliding.select("node.key").union(anchored.frame.select("key")).distinct())
-        suspects = work.stage(texts_of(docs, wanted).join(anchored.frame, "key", "left")).frame
-        cuts = suspects.join(first_windows(suspects, rule.min_words), "key", "left").join(
+        members = colliding.groupBy("node.key").agg(F.expr("collect_list(struct(node, block, partners)) AS members"))
+        fetched = texts_of(docs, wanted).join(anchored.frame, "key", "left").join(members, "key", "left")
+        suspects = work.stage(fetched).frame
+        cuts = suspects.drop("members").join(first_windows(suspects.drop("members"), rule.min_words), "key", "left").join(
             _later_paragraphs(paragraphs, colliding, suspects, rule), "key", "left"
         )
         return pin(cuts.mapInArrow(partial(_plan_cuts, rule), _REMOVALS).where("removed_words > 0"))
 
 
 def _colliding(distinct: DataFrame) -> DataFrame:
-    """The paragraphs that share a band with another, with those ``bands`` and their ``block``.
+    """The paragraphs that share a band with another, their ``block``, and the ``partners`` with such a band.
 
     A paragraph's family is its most crowded band, so even thousands of variants form few families.
     """
@@ -143,30 +145,25 @@ def _colliding(distinct: DataFrame) -> DataFrame:
         .groupBy("node", "digest", "size")
         .agg(F.expr("max(struct(count, band)).band AS family"), F.collect_list("band").alias("bands"))
     )
-    return with_blocks(pin(colliding).frame)
+    blocked = with_blocks(pin(colliding).frame).selectExpr("node", "digest", "block", "explode(bands) AS band")
+    blocks = pin(blocked.groupBy("band").agg(F.collect_set("block").alias("blocks"))).frame
+    partners = F.expr("array_distinct(flatten(collect_set(blocks))) AS partners")
+    return pin(blocked.join(blocks, "band").groupBy("node", "digest", "block").agg(partners)).frame
 
 
-def _later_paragraphs(paragraphs: DataFrame, colliding: DataFrame, texts: DataFrame, rule: Repeats) -> DataFrame:
+def _later_paragraphs(paragraphs: DataFrame, colliding: DataFrame, suspects: DataFrame, rule: Repeats) -> DataFrame:
     """Per ``key``, the ``paragraphs`` whose component begins in an earlier document.
 
     Paragraphs that have only exact copies needn't be listed, since their words are a passage.
     """
-    bands = colliding.selectExpr("block", "explode(bands) AS band").distinct()
-    pairs = bands.toDF("first", "band").join(bands.toDF("second", "band").hint("merge"), "band")
-    sides = tile_sides(pairs.where("first <= second").select("first", "second").distinct())
-
-    wanted = colliding.groupBy("node.key").agg(F.expr("collect_list(struct(node, block)) AS wanted"))
-    members = (
-        texts.join(by_size(pin(wanted)), "key")
-        .selectExpr("binary(text) AS bytes", "inline(wanted)")
-        .selectExpr(
-            "node",
-            "block",
-            "1L AS copies",
-            "string(substring(bytes, int(node.start) + 1, int(node.end - node.start))) AS text",
-        )
+    members = suspects.selectExpr("binary(text) AS bytes", "inline(members)").selectExpr(
+        "node",
+        "block",
+        "partners",
+        "1L AS copies",
+        "string(substring(bytes, int(node.start) + 1, int(node.end - node.start))) AS text",
     )
-    links = pin(link_tiles(sides, members, rule.to_sets, rule.are_linked).where("parent != node"))
+    links = pin(link_tiles(members, rule.to_sets, rule.are_linked).where("parent != node"))
     roots = colliding.join(connected_components(links.frame), "node", "left")
     keepers = pin(roots.selectExpr("digest", "coalesce(root, node).key AS keeper"))
     later = join_measured(paragraphs, keepers, ["digest"], "inner").where("key != keeper")

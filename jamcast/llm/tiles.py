@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from jamcast.llm.ragged import Ragged, ranges, stretches
 from jamcast.llm.words import text_slices
-from jamcast.operators.joins import by_size, join_measured
-from jamcast.storage.scratch import Measured, pin
+from jamcast.operators.joins import join_measured
+from jamcast.storage.scratch import pin
 
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 18
@@ -49,26 +49,24 @@ def with_blocks(sets: DataFrame) -> DataFrame:
     return join_measured(sets, pin(large), ["family"]).withColumn("block", block).drop("parts")
 
 
-def tile_sides(tiles: DataFrame) -> Measured:
-    """For pairs of blocks (``first``, ``second``), a row for each ``block`` of the pair."""
-    return pin(tiles.selectExpr("first", "second", "explode(array_distinct(array(first, second))) AS block"))
+def link_tiles(members: DataFrame, to_sets: Callable, are_linked: Callable) -> DataFrame:
+    """Compare members (``node``, ``block``, ``partners``, ``copies``, ``text``) in their tiles.
 
-
-def link_tiles(sides: Measured, members: DataFrame, to_sets: Callable, are_linked: Callable) -> DataFrame:
-    """Compare the members (``node``, ``block``, ``copies``, ``text``) of every tile.
-
-    ``to_sets`` turns texts into sets, and ``are_linked(sets, left, right)`` judges pairs of them.
-    Returns (``node``, ``parent``, ``links``), where a link counts once per copy of the partner.
+    A member goes to the tile of its block with each block among its ``partners``. ``to_sets`` turns
+    texts into sets, and ``are_linked(sets, left, right)`` judges pairs of them. Returns (``node``,
+    ``parent``, ``links``), where a link counts once per copy of the other member.
     """
     node = members.schema["node"].dataType.simpleString()
-    sets = members.select("node", "block", "copies", "text").mapInArrow(
-        partial(_with_sets, to_sets), f"node {node}, block long, copies long, shingles array<long>"
+    sets = members.select("node", "block", "partners", "copies", "text").mapInArrow(
+        partial(_with_sets, to_sets),
+        f"node {node}, block long, partners array<long>, copies long, shingles array<long>",
     )
-    member = F.struct("node", F.expr("block = first AS in_first"), "copies", "shingles")
+    member = F.struct("node", F.expr("block <= partner AS in_first"), "copies", "shingles")
     tiles = (
-        sets.join(by_size(sides), "block")
-        .groupBy("first", "second")
+        sets.withColumn("partner", F.explode("partners"))
+        .groupBy(F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .where("size(members) > 1")
         .selectExpr("first = second AS one_block", "members")
     )
     return tiles.mapInArrow(partial(_link_batches, are_linked), f"node {node}, parent {node}, links long")
