@@ -7,7 +7,7 @@ one document, and rows that share only an id are different ones. Keys sort by id
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.operators.joins import by_size, having_key_in
+from jamcast.operators.joins import by_size
 from jamcast.storage.scratch import Measured
 
 KEY = "struct<no_id: boolean, doc_id: long, text_hash: long>"
@@ -26,8 +26,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, keys: Measured) -> DataFrame:
-    """``key`` and ``text``, once, of each document whose ``key`` is listed."""
-    return having_key_in(keyed_texts(docs), keys, "key").dropDuplicates(["key"])
+    """Add the ``text`` to rows of a distinct ``key``."""
+    return keyed_texts(docs).join(by_size(keys), "key").dropDuplicates(["key"])
 
 
 def with_findings(docs: DataFrame, findings: Measured) -> DataFrame:

@@ -14,10 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.llm.documents import KEY
 from jamcast.llm.ragged import Ragged, is_among, ranges, scramble
 from jamcast.llm.words import phrase_hashes, split_words, text_slices
-from jamcast.operators.joins import join_measured
 from jamcast.storage.scratch import pin
 
 
@@ -30,20 +28,20 @@ def anchors_of(words: Ragged, width: int) -> Ragged:
 def recurring_anchors(docs: DataFrame) -> DataFrame:
     """From each ``key`` and its ``anchors``, those that another row has too."""
     found = docs.select("key", F.explode("anchors").alias("anchor"))
-    recurring = pin(found.groupBy("anchor").count().where("count > 1").select("anchor"))
-    shared = join_measured(found, recurring, ["anchor"], "left_semi")
-    return shared.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+    recurring = pin(found.groupBy("anchor").count().where("count > 1").select("anchor")).frame
+    return found.join(recurring, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
 
 
 def first_windows(suspects: DataFrame, width: int) -> DataFrame:
-    """For rows of ``key``, ``text`` and recurring ``anchors``: the windows that each is ``first_with``.
+    """For rows of ``serial``, ``text`` and recurring ``anchors``: the windows that each is ``first_with``.
 
     The first document is found by a pre-aggregated minimum, and only that one is told. A window
     that a third of all documents have is therefore no hot key.
     """
-    windows = suspects.mapInArrow(partial(_list_windows, width), f"key {KEY}, windows array<long>")
-    firsts = windows.selectExpr("key", "explode(windows) AS hash").groupBy("hash").agg(F.min("key").alias("key"))
-    return firsts.groupBy("key").agg(F.collect_list("hash").alias("first_with"))
+    anchored = suspects.where("anchors IS NOT NULL").select("serial", "text", "anchors")
+    windows = anchored.mapInArrow(partial(_list_windows, width), "serial long, hash long")
+    firsts = windows.groupBy("hash").agg(F.min("serial").alias("serial"))
+    return firsts.groupBy("serial").agg(F.collect_list("hash").alias("first_with"))
 
 
 def repeated_windows(words: Ragged, width: int, recurring: Ragged, first_with: Ragged) -> np.ndarray:
@@ -57,7 +55,7 @@ def _list_windows(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     for batch in text_slices(batches):
         words = split_words(batch["text"]).hashes
         starts, hashes = _anchored_windows(words, width, Ragged.from_arrow(batch["anchors"]))
-        yield pa.record_batch({"key": batch["key"], "windows": starts.holding(hashes).to_arrow()})
+        yield pa.record_batch({"serial": batch["serial"].take(starts.rows), "hash": hashes.view(np.int64)})
 
 
 def _anchored_windows(words: Ragged, width: int, recurring: Ragged) -> tuple[Ragged, np.ndarray]:

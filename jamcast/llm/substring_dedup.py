@@ -23,7 +23,6 @@ from jamcast.llm.passages import anchors_of, first_windows, recurring_anchors, r
 from jamcast.llm.ragged import Ragged, permutations, ranges, scramble
 from jamcast.llm.tiles import exact_share, link_tiles, needed_overlap, overlaps, with_blocks
 from jamcast.llm.words import SET_DIGEST, Words, set_digests, shingles, split_words, text_slices
-from jamcast.operators.joins import join_measured
 from jamcast.storage.scratch import Measured, Workspace, pin
 
 _PARAGRAPH = f"struct<start: long, end: long, digest: {SET_DIGEST}, size: long, bands: array<long>>"
@@ -120,35 +119,39 @@ def _removals(docs: DataFrame, rule: Repeats) -> Measured:
             )
         )
         colliding = _colliding(distinct.frame)
-        anchored = pin(recurring_anchors(profile.frame))
+        anchored = pin(recurring_anchors(profile.frame)).frame
 
         # The texts that either search needs again are fetched from the corpus once.
-        wanted = pin(colliding.select("node.key").union(anchored.frame.select("key")).distinct())
+        keys = colliding.select("node.key").union(anchored.select("key")).distinct()
+        wanted = pin(keys.orderBy("key").withColumn("serial", F.monotonically_increasing_id()))
         members = colliding.groupBy("node.key").agg(F.expr("collect_list(struct(node, block, partners)) AS members"))
-        fetched = texts_of(docs, wanted).join(anchored.frame, "key", "left").join(members, "key", "left")
-        suspects = work.stage(fetched).frame
-        cuts = suspects.drop("members").join(first_windows(suspects.drop("members"), rule.min_words), "key", "left").join(
-            _later_paragraphs(paragraphs, colliding, suspects, rule), "key", "left"
-        )
-        return pin(cuts.mapInArrow(partial(_plan_cuts, rule), _REMOVALS).where("removed_words > 0"))
+        suspects = work.stage(texts_of(docs, wanted).join(anchored, "key", "left").join(members, "key", "left")).frame
+
+        later = wanted.frame.join(_later_paragraphs(paragraphs, colliding, suspects, rule), "key").drop("key")
+        cuts = suspects.drop("members").join(first_windows(suspects, rule.min_words), "serial", "left")
+        planned = cuts.join(later, "serial", "left").mapInArrow(partial(_plan_cuts, rule), _REMOVALS)
+        return pin(planned.where("removed_words > 0"))
 
 
 def _colliding(distinct: DataFrame) -> DataFrame:
     """The paragraphs that share a band with another, their ``block``, and the ``partners`` with such a band.
 
     A paragraph's family is its most crowded band, so even thousands of variants form few families.
+    Each join by band has a stored table on one side, so adaptive execution can split a crowded one.
     """
-    bands = distinct.selectExpr("node", "digest", "size", "explode(bands) AS band")
-    crowded = pin(bands.groupBy("band").count().where("count > 1"))
-    colliding = (
-        join_measured(bands, crowded, ["band"], "inner")
-        .groupBy("node", "digest", "size")
+    # Half a digest stands for the paragraph here. A clash of two would only add candidates.
+    bands = distinct.selectExpr("digest.high AS node", "size", "explode(bands) AS band")
+    crowded = pin(bands.groupBy("band").count().where("count > 1")).frame
+    families = (
+        bands.join(crowded, "band")
+        .groupBy("node", "size")
         .agg(F.expr("max(struct(count, band)).band AS family"), F.collect_list("band").alias("bands"))
     )
-    blocked = with_blocks(pin(colliding).frame).selectExpr("node", "digest", "block", "explode(bands) AS band")
+    blocked = with_blocks(pin(families).frame).selectExpr("node AS high", "size", "block", "explode(bands) AS band")
     blocks = pin(blocked.groupBy("band").agg(F.collect_set("block").alias("blocks"))).frame
     partners = F.expr("array_distinct(flatten(collect_set(blocks))) AS partners")
-    return pin(blocked.join(blocks, "band").groupBy("node", "digest", "block").agg(partners)).frame
+    placed = blocked.join(blocks, "band").groupBy("high", "size", "block").agg(partners)
+    return pin(distinct.select("node", "digest", "digest.high", "size").join(placed, ["high", "size"])).frame
 
 
 def _later_paragraphs(paragraphs: DataFrame, colliding: DataFrame, suspects: DataFrame, rule: Repeats) -> DataFrame:
@@ -165,8 +168,8 @@ def _later_paragraphs(paragraphs: DataFrame, colliding: DataFrame, suspects: Dat
     )
     links = pin(link_tiles(members, rule.to_sets, rule.are_linked).where("parent != node"))
     roots = colliding.join(connected_components(links.frame), "node", "left")
-    keepers = pin(roots.selectExpr("digest", "coalesce(root, node).key AS keeper"))
-    later = join_measured(paragraphs, keepers, ["digest"], "inner").where("key != keeper")
+    keepers = pin(roots.selectExpr("digest", "coalesce(root, node).key AS keeper")).frame
+    later = paragraphs.join(keepers, "digest").where("key != keeper")
     return later.groupBy("key").agg(F.expr("collect_set(struct(start, end)) AS paragraphs"))
 
 
