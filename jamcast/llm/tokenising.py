@@ -1,6 +1,7 @@
 """Token ids of Arrow texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import batched
 
@@ -13,7 +14,7 @@ from jamcast.llm.words import utf8
 
 TOKEN = np.dtype("<u4")
 # Distinct words are looked for in so much text at a time. More text repeats more, but takes memory.
-DICTIONARY_BYTES = 24 << 20
+DICTIONARY_BYTES = 10 << 20
 
 _WORDS_PER_CALL = 256
 _WORDS_PER_STEP = 1 << 16
@@ -31,11 +32,16 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and every further thread would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_words = _is_plain_byte_level(settings)
+        if self._by_words:
+            # Distinct words never hit the model's cache, which would outlive the task in a reused worker.
+            self._tokenizer.model._resize_cache(0)
 
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -87,7 +93,8 @@ class Encoder:
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
-        settings["normalizer"] is None
+        model.get("type") == "BPE"
+        and settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
