@@ -158,8 +158,10 @@ class _Flattener(HTMLParser):
         marks = names & _FURNITURE_NAMES | _FURNITURE & {tag}
         if self._open["article"] or in_content and names & _CONTENT_NAMES:
             marks -= _HEADER
-        if tag in ("main", "article"):
-            # Some frameworks wrap the whole page in a form.
+        # What encloses the main element is layout, whatever its name. So is a form around an article.
+        if tag == "main":
+            furniture = frozenset()
+        elif tag == "article":
             furniture -= {"form"}
         is_content = tag in ("main", "article") or bool(names & _CONTENT_NAMES and tag in _CONTAINERS)
         return Place(tag, container, furniture | marks, in_content or is_content, in_link, unseen)

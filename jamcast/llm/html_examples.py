@@ -10,7 +10,7 @@ from random import Random
 SEMANTIC, NAMED, NESTED, FLAT = STYLES = ("semantic tags", "named divs", "anonymous divs", "no containers")
 
 
-def example_pages(pages: int = 240, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(pages: int = 600, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     random = Random(seed)
     return [_Page(random, STYLES[number % len(STYLES)]).labelled() for number in range(pages)]
@@ -32,14 +32,18 @@ class _Page:
     def _article(self) -> str:
         parts = [self._paragraph] * 6 + [self._short_line, self._subheading, self._list]
         if self._is_marked:
-            parts += [self._short_line, self._linked_line, self._table, self._advert, self._links]
-        html = self._main("h1", 1, 14) if self._random.random() < 0.9 else ""
+            parts += [self._short_line, self._linked_line, self._table, self._advert, self._plug, self._links]
+        html = self._title() if self._random.random() < 0.9 else ""
         # Without markup to go by, an article is only recognisable if it has some prose.
         html += "" if self._is_marked else self._paragraph()
         html += "".join(self._random.choice(parts)() for _ in range(self._random.randint(0, 9)))
         html += self._short_line() if self._is_marked else self._paragraph()
         return self._region("article", "post-content", html)
 
+    def _title(self) -> str:
+        self._main_text.append(title := self._words(1, 14))
+        return f"<h1>{self._link(title) if self._is_marked and self._random.random() < 0.2 else title}</h1>"
+
     def _paragraph(self) -> str:
         opening, link, rest = self._words(10, 70), self._words(1, 5), self._words(8, 70)
         self._main_text.append(f"{opening} {link} {rest}")
@@ -77,6 +81,9 @@ class _Page:
     def _advert(self) -> str:
         return self._region("div", "advert", self._aside(2, 25))
 
+    def _plug(self) -> str:
+        return f'<p class="sponsored">{self._words(2, 40)}</p>'
+
     def _sidebar(self) -> str:
         return self._region("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links()}{self._aside(4, 40)}")
 
@@ -95,7 +102,7 @@ class _Page:
         return unmarked + self._region("footer", "footer", self._links() + self._aside(3, 20))
 
     def _links(self) -> str:
-        items = [f"<li>{self._link(self._words(1, 6))}</li>" for _ in range(self._random.randint(2, 5))]
+        items = [f"<li>{self._link(self._words(1, 14))}</li>" for _ in range(self._random.randint(2, 5))]
         return f"<ul>{''.join(items)}</ul>"
 
     def _region(self, tag: str, name: str, html: str) -> str:

@@ -22,11 +22,13 @@ PAGES = {
         <p>Yes.<p><a href="/x">A linked sentence.</a><ul><li>One<li>Two</ul><form><p>Your mail</form></article>
         <section id="comments"><article><p>{CHATTER}</article></section></main>
         <aside><p>{CHATTER}</aside><footer>{CHATTER}""": f"Title\n{FIRST}\nYes.\nA linked sentence.\nOne\nTwo",
-    f"""<div class="top">{MENU}</div><div class="entry-content"><h2>Title</h2><p>{FIRST}</p>Loose text</div>
+    f"""<div class="top">{MENU}</div><div class="entry-content"><h2><a href="/t">Title</a></h2><p>{FIRST}
+        <p class="promo">Join us today.</p>Loose text</div>
         <div class="widget">{CHATTER}</div>""": f"Title\n{FIRST}\nLoose text",
     f"""<table><tr><td>{MENU}<td><h1>Title</h1><p>{FIRST}<p>Short line.<p>{SECOND}</table>
         <div>Made by us in 2020</div>""": f"Title\n{FIRST}\nShort line.\n{SECOND}",
-    f"<form><nav>{MENU}</nav><main><p>{FIRST}</main></form>": FIRST,
+    f"<form><nav>{MENU}</nav><article><p>{FIRST}</article></form>": FIRST,
+    f'<div class="content-sidebar-wrap"><main><p>{FIRST}</main><div>{CHATTER}</div></div>': FIRST,
     f"<nav>{MENU}</nav>": "",
 }
 
