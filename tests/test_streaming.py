@@ -1,12 +1,15 @@
 """Streams end in the batch result however their rows arrive, and wherever they are stopped."""
 
 import random
+import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jamcast import cli
 from jamcast.operators.labelling import STANDING_THRESHOLDS
 from jamcast.plans import feedback_log, ingest, scoring
 from jamcast.plans.register import CleanedRegister, ZoneRegister
@@ -98,6 +101,28 @@ def test_a_zone_that_is_left_empty_disappears(spark, tmp_path):
     assert register.summary().collect() == [("South", 1, 1, 1, 0)]
 
 
+def test_a_zone_merge_reads_the_stored_rows_only_once(spark, tmp_path, monkeypatch):
+    register = ZoneRegister(spark, str(tmp_path))
+    register.start_from(frame(spark, "incidents", [{"id": "a", "zone": "North"}]))
+    stored_files = set(register.read().inputFiles())
+    monkeypatch.setattr(register, "_on_change", on_change := Mock())
+    register.merge(frame(spark, "incident_updates", [{"update_id": 1, "id": "a", "zone": "South"}]))
+    replaced = on_change.call_args.kwargs["removed"]
+    assert [row.zone for row in replaced.collect()] == ["North"]
+    assert stored_files and stored_files.isdisjoint(replaced.inputFiles())
+
+
+def test_commands_compact_and_export_a_feedback_log(spark, tmp_path, capsys):
+    log_dir = str(tmp_path / "log")
+    for number, level in enumerate([None, 2]):
+        post = {"post_id": number, "submitted_at": START, "actual_level": level}
+        feedback_log.append_feedback(frame(spark, "officer_feedback", [post]), log_dir)
+    cli.main(["compact", "--output", log_dir])
+    assert len(feedback_log.read_feedback_log(spark, log_dir).inputFiles()) == 1
+    cli.main(["export-feedback", "--log", log_dir, "--output", str(tmp_path / "export")])
+    assert re.search(r"FB0001.*\|50\.0", capsys.readouterr().out)
+
+
 def test_each_pair_of_request_and_scores_gives_one_plan(spark, feed):
     diversions = inputs.diversions(spark, feed.data_dir)
     feed.run(lambda *s: start_pairing(*s, diversions, feed.output), "predict_requests", "member_scores")
