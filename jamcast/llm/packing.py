@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from jamcast.llm.tokenising import TOKEN, Encoder
 from jamcast.storage.scratch import stage
 
-# The leftovers of so many partitions are merged in one task.
-MERGED_PARTITIONS = 64
+# Leftover windows are merged in groups of about this many. Each group may leave one unfilled.
+MERGED_WINDOWS = 256
 
 _SEQUENCES_PER_PARTITION = 1 << 32
 _WINDOWS_PER_BATCH = 1024
@@ -64,13 +64,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    packed = texts.mapInArrow(partial(_pack_partition, definition, packing), _PIECES)
     # Stored, so that a lost executor can't lead to a second, different packing of a partition.
-    pieces = stage(texts.mapInArrow(partial(_pack_partition, definition, packing), _PIECES)).frame
+    stored = stage(packed, leftovers=F.expr("count_if(leftover AND offset = 0)"))
+    pieces, groups = stored.frame, stored.figures["leftovers"] // MERGED_WINDOWS + 1
 
     def merge(leftovers: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_to_batches(_merge_leftovers(packing, leftovers), leftover=False))
 
-    group = F.expr(f"sequence_id DIV {MERGED_PARTITIONS * _SEQUENCES_PER_PARTITION}")
+    group = F.pmod(F.xxhash64("sequence_id"), F.lit(groups))
     merged = pieces.where("leftover").groupBy(group.alias("merger")).applyInArrow(merge, _PIECES)
     return pieces.where("NOT leftover").unionByName(merged).drop("leftover")
 
