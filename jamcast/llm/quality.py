@@ -1,8 +1,10 @@
 """Quality rules: plain counts, and how much a text resembles trusted ones (after Xie et al. 2023).
 
-Tokens and pairs of tokens are hashed into a fixed number of buckets. One multinomial over the buckets
-is counted on trusted texts and one on the whole raw corpus. A document's score is the mean log-ratio
-of the two over its n-grams. Only bucket counts are shuffled, and scoring needs no shuffle at all.
+The n-grams of a text are its words, its pairs of neighbours (with its start and end as neighbours too)
+and its runs of punctuation, which show junk in any language. They are hashed into a fixed number of
+buckets. One multinomial over the buckets is counted on trusted texts and one on the whole raw corpus.
+A document's score is the mean log-ratio of the two over its n-grams. Only bucket counts are shuffled,
+and scoring needs no shuffle at all.
 """
 
 import json
@@ -20,8 +22,6 @@ from jamcast.storage.scratch import pin
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
-# Runs of ASCII punctuation are tokens of their own, so the model sees them in any language.
-TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 # Weights are whole thousandths of a nat, so a score doesn't depend on the order of its sum.
 WEIGHT_UNIT = 1000
 
@@ -63,14 +63,10 @@ def fit_likelihood_ratio(
     weigh little, and without trusted words all weights are 0.
     """
     texts = raw.selectExpr("text", "0 AS is_trusted").union(trusted.selectExpr("text", "1 AS is_trusted"))
-    tokens = texts.select("is_trusted", F.explode(F.array(_tokens(F.col("text")))).alias("tokens"))
-    each_token = tokens.select("*", F.posexplode_outer("tokens").alias("position", "token"))
-    token, previous = F.xxhash64("token"), F.xxhash64(F.get("tokens", F.col("position") - 1))
-    grams = F.when(F.col("position") == 0, F.array(token)).when(
-        F.col("position") > 0, F.array(token, F.xxhash64(previous, token))
-    )
+    grams = _with_words(F.col("text"), lambda words, pairs: _ngrams(F.col("text"), words, pairs))
     counts = (
-        each_token.select("is_trusted", F.explode(grams).alias("gram"))
+        texts.select("is_trusted", F.explode(F.array(grams)).alias("grams"))
+        .select("is_trusted", F.explode("grams").alias("gram"))
         .groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
         .agg(F.sum("is_trusted").alias("trusted"), F.sum(1 - F.col("is_trusted")).alias("raw"))
         .collect()
@@ -108,11 +104,11 @@ def drop_low_quality(docs: DataFrame, model: LikelihoodRatio, rules: QualityRule
 def _assessed(docs: DataFrame, model: LikelihoodRatio, rules: QualityRules) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
 
-    def word_figures(words: Column) -> Column:
+    def word_figures(words: Column, pairs: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            _repeated_words(words).cast("long").alias("n_repeat_words"),
-            _once(_hashed(_tokens(text)), lambda tokens: _mean_weight(tokens, model)).alias("score"),
+            _repeated_words(pairs).cast("long").alias("n_repeat_words"),
+            _once(_ngrams(text, words, pairs), lambda grams: _mean_weight(grams, model)).alias("score"),
         )
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
@@ -122,7 +118,7 @@ def _assessed(docs: DataFrame, model: LikelihoodRatio, rules: QualityRules) -> D
         F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         _once(lines, lambda it: F.size(it) - F.size(F.array_distinct(it))).cast("long").alias("n_dup_lines"),
         # Coming from a generator, the figures aren't computed again for each filter that uses them.
-        F.inline(F.array(_once(_hashed(_words(text)), word_figures))),
+        F.inline(F.array(_with_words(text, word_figures))),
     )
     too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     return measured.selectExpr(
@@ -132,19 +128,18 @@ def _assessed(docs: DataFrame, model: LikelihoodRatio, rules: QualityRules) -> D
     )
 
 
-def _mean_weight(tokens: Column, model: LikelihoodRatio) -> Column:
+def _mean_weight(grams: Column, model: LikelihoodRatio) -> Column:
     # As one string the table reaches the JVM in a single call, where it is folded into a constant.
     weights = F.from_json(F.lit(json.dumps(model.weights)), "array<int>")
 
     def add_weight(total: Column, gram: Column) -> Column:
         return total + F.get(weights, F.pmod(gram, F.lit(len(model.weights))).cast("int"))
 
-    total = F.aggregate(F.concat(tokens, _doubled(tokens, 1)), F.lit(0).cast("long"), add_weight)
-    return total / WEIGHT_UNIT / F.greatest(2 * F.size(tokens) - 1, F.lit(1))
+    return F.aggregate(grams, F.lit(0).cast("long"), add_weight) / WEIGHT_UNIT / F.greatest(F.size(grams), F.lit(1))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many of the hashed words lie in a recurring window."""
+def _repeated_words(pairs: Column) -> Column:
+    """How many words lie in a recurring window, given the hashes of all pairs of neighbours."""
 
     def covered(starts: Column) -> Column:
         def words_added(start: Column, index: Column) -> Column:
@@ -163,33 +158,34 @@ def _repeated_words(words: Column) -> Column:
         by_sorting = _once(_once(F.sort_array(located), recurring_starts), covered)
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(by_sorting)
 
-    fours = _once(_doubled(words, 1), lambda pairs: _doubled(pairs, 2))
-    return _once(_once(fours, lambda it: _doubled(it, 4)), count)
-
+    return _once(_once(_doubled(pairs, 2), lambda fours: _doubled(fours, 4)), count)
 
-def _doubled(hashes: Column, width: int) -> Column:
-    """From the hashes of all runs of ``width`` words, those of all runs twice as long."""
-    count = F.greatest(F.size(hashes) - width, F.lit(0))
-    halves = F.slice(hashes, 1, count), F.slice(hashes, width + 1, count)
-    return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
 
+def _with_words(text: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of the hashes of a text's words, and of their pairs."""
+    # Splitting at one plain character needs no regular expression.
+    split = F.array_remove(F.split(_replaced(text, WHITE_SPACE.strip(" "), " "), " "), "")
+    hashes = F.transform(split, lambda word: F.xxhash64(word))
+    return _once(hashes, lambda words: _once(_doubled(words, 1), lambda pairs: use(words, pairs)))
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once even if a lambda refers to it per element."""
-    return F.transform(F.array(value), use)[0]
 
+def _ngrams(text: Column, words: Column, pairs: Column) -> Column:
+    runs = F.transform(F.regexp_extract_all(text, F.lit(r"\p{Punct}+"), 0), lambda run: F.xxhash64(run))
+    return F.when(F.size(words) > 0, F.concat(words, pairs, runs)).otherwise(words)
 
-def _hashed(strings: Column) -> Column:
-    return F.transform(strings, lambda it: F.xxhash64(it))
 
+def _doubled(hashes: Column, width: int) -> Column:
+    """From the hashes of all runs of ``width`` words, those of all runs twice as long.
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+    Runs that reach over an end of the text are included. Each does so by another amount, so none recurs.
+    """
+    earlier = F.concat(F.array_repeat(F.lit(0).cast("long"), width), hashes)
+    return F.zip_with(hashes, earlier, lambda second, first: F.xxhash64(second, first))
 
 
-def _words(text: Column) -> Column:
-    # Splitting at one plain character needs no regular expression.
-    return F.array_remove(F.split(_replaced(text, WHITE_SPACE.strip(" "), " "), " "), "")
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even if a lambda refers to it per element."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _replaced(text: Column, characters: str, replacement: str) -> Column:

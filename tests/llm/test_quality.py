@@ -46,8 +46,8 @@ def test_figures_by_hand(spark):
 def test_scores_by_hand(spark):
     trusted, raw = documents(spark, [(1, "good day")]), documents(spark, [(1, "good day"), (2, "bad day"), (3, None)])
     scores = [row.score for row in assess_quality(raw, fit_likelihood_ratio(trusted, raw, prior_count=1)).collect()]
-    # "day" is as common in both; the other two n-grams of a text are expected 0.5 times among the trusted.
-    assert scores == pytest.approx([2 / 3 * math.log(2 / 1.5), 2 / 3 * math.log(1 / 1.5), 0], abs=1e-3)
+    # "day" and the ending are as common in both. The other three n-grams are expected 0.5 times among the trusted.
+    assert scores == pytest.approx([3 / 5 * math.log(2 / 1.5), 3 / 5 * math.log(1 / 1.5), 0], abs=1e-3)
 
 
 def test_without_trusted_texts_only_the_base_rules_drop(spark):
