@@ -4,6 +4,7 @@ import json
 import os
 from collections.abc import Iterator
 from itertools import batched
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,14 @@ from jamcast.llm.ragged import Ragged, stretches
 from jamcast.llm.words import utf8
 
 TOKEN = np.dtype("<u4")
-# Distinct words are looked for in so much text at a time. More text repeats more, but takes memory.
-DICTIONARY_BYTES = 10 << 20
+# So much text is cut into words at a time, and the ids of about so many words are remembered.
+DICTIONARY_BYTES = 8 << 20
+MAX_KNOWN_WORDS = 700_000
 
 _WORDS_PER_CALL = 256
 _WORDS_PER_STEP = 1 << 16
 _TEXTS_PER_CALL = 32
+_STOPS = ".,"
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -26,9 +29,9 @@ _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    A byte-level tokenizer starts afresh at every space that a visible character follows. Texts are
-    cut there and each distinct word is encoded once, which is several times faster than encoding
-    them whole. Other tokenizers get the whole texts.
+    A byte-level tokenizer starts afresh at every space that a visible character follows, and at a
+    stop after a letter. Texts are cut there and only new words are encoded, which is several times
+    faster than encoding them whole. Other tokenizers get the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -43,6 +46,8 @@ class Encoder:
             # Distinct words never hit the model's cache, which would outlive the task in a reused worker.
             self._tokenizer.model._resize_cache(0)
 
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = Ragged.of_sizes(np.empty(0, TOKEN), [])
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -65,16 +70,28 @@ class Encoder:
 
     def _encode_by_words(self, text: Ragged) -> Iterator[np.ndarray]:
         is_cut = self._word_starts(text.values)
+        for stop in _STOPS:
+            before = np.flatnonzero(text.values[1:] == ord(stop))
+            is_cut[before[np.isin(text.values[before], list(ascii_letters.encode()))] + 1] = True
         is_cut[text.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        coded = _strings(text.values, cuts).dictionary_encode()
-        words = Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, text.offsets))
-        ids_of_word = self._encode_words(utf8(coded.dictionary))
+        words = Ragged(self._learn(_strings(text.values, cuts)), np.searchsorted(cuts, text.offsets))
         for rows in stretches(words.offsets, _WORDS_PER_STEP):
             bounds = words.offsets[rows.start : rows.stop + 1]
-            ids = ids_of_word.take(words.values[bounds[0] : bounds[-1]])
+            ids = self._known_ids.take(words.values[bounds[0] : bounds[-1]])
             yield from Ragged(ids.values, ids.offsets[bounds - bounds[0]])
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Each word's place among the known ones. The words met first are the commonest, so they stay."""
+        known = self._known_words[:MAX_KNOWN_WORDS]
+        coded = pa.concat_arrays([known, words]).dictionary_encode()
+        old, new = self._known_ids, self._encode_words(utf8(coded.dictionary[len(known) :]))
+        self._known_words = coded.dictionary
+        self._known_ids = Ragged.of_sizes(
+            np.append(old.values[: old.offsets[len(known)]], new.values), np.append(old.sizes[: len(known)], new.sizes)
+        )
+        return coded.indices.to_numpy()[len(known) :]
+
     def _encode_words(self, words: Ragged) -> Ragged:
         """Encode many words per call, and tell their ids apart by the bytes that they stand for."""
         opens_call = ~self._word_starts(words.values)[words.offsets]
@@ -104,7 +121,8 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 
 def _is_plain_token(token: dict) -> bool:
-    return token["content"].isascii() and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
+    is_one_word = token["content"].isascii() and set(token["content"]).isdisjoint(f" {_STOPS}")
+    return is_one_word and not (token["lstrip"] or token["rstrip"])
 
 
 def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from jamcast.llm import queries
+from jamcast.llm import queries, tokenising
 from jamcast.llm.packing import OpenWindows, Packing, Piece, assemble_sequences, pack_documents
 from jamcast.llm.tokenising import TOKEN, Encoder
 from tests.llm import corpus
@@ -29,7 +29,8 @@ def tokenizer():
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoder_gives_the_tokenizers_own_ids(file):
+def test_encoder_gives_the_tokenizers_own_ids(file, monkeypatch):
+    monkeypatch.setattr(tokenising, "MAX_KNOWN_WORDS", 50)
     definition = Path(os.environ["TOKENIZER_DIR"], file).read_text("utf-8")
     encoder, plain = Encoder(definition), Tokenizer.from_str(definition)
 
