@@ -1,8 +1,9 @@
 """Removing the paragraphs and passages that an earlier document already has.
 
 1. Equal paragraphs are collapsed, and each distinct one gets MinHash bands tuned for high recall.
-2. Paragraphs that collide in a band are brought together in ``tiles`` and verified by exact Jaccard
-   similarity. Of each connected component, the earliest document keeps its paragraphs.
+2. Paragraphs that collide in a band are verified by exact Jaccard similarity: in a crowded band first
+   against one central paragraph (``hubs``), and whatever that leaves open in ``tiles``. Of each
+   connected component, the earliest document keeps its paragraphs.
 3. A passage that was pasted into the middle of other text makes no paragraph similar enough, so an
    exact comparison of word windows (``passages``) follows.
 """
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 
 from jamcast.llm.components import connected_components
 from jamcast.llm.documents import KEY, keyed_texts, texts_of, unwrap, with_findings
+from jamcast.llm.hubs import find_spokes, with_stars
 from jamcast.llm.passages import anchors_of, first_windows, recurring_anchors, repeated_windows
-from jamcast.llm.ragged import Ragged, permutations, ranges, scramble
+from jamcast.llm.ragged import Ragged, ranges, scramble
 from jamcast.llm.tiles import exact_share, link_tiles, needed_overlap, overlaps, with_blocks
-from jamcast.llm.words import SET_DIGEST, Words, set_digests, shingles, split_words, text_slices
+from jamcast.llm.words import SET_DIGEST, Words, minhash_bands, set_digests, shingles, split_words, text_slices
+from jamcast.operators.joins import by_size
 from jamcast.storage.scratch import Measured, Workspace, pin
 
 _PARAGRAPH = f"struct<start: long, end: long, digest: {SET_DIGEST}, size: long, bands: array<long>>"
@@ -118,13 +121,13 @@ def _removals(docs: DataFrame, rule: Repeats) -> Measured:
                 F.first("bands").alias("bands"),
             )
         )
-        colliding = _colliding(distinct.frame)
+        colliding = work.stage(_colliding(distinct.frame)).frame
         anchored = pin(recurring_anchors(profile.frame)).frame
 
         # The texts that either search needs again are fetched from the corpus once.
         keys = colliding.select("node.key").union(anchored.select("key")).distinct()
         wanted = pin(keys.orderBy("key").withColumn("serial", F.monotonically_increasing_id()))
-        members = colliding.groupBy("node.key").agg(F.expr("collect_list(struct(node, block, partners)) AS members"))
+        members = colliding.groupBy("node.key").agg(F.expr("collect_list(struct(node, high)) AS members"))
         suspects = work.stage(texts_of(docs, wanted).join(anchored, "key", "left").join(members, "key", "left")).frame
 
         later = wanted.frame.join(_later_paragraphs(paragraphs, colliding, suspects, rule), "key").drop("key")
@@ -134,40 +137,63 @@ def _removals(docs: DataFrame, rule: Repeats) -> Measured:
 
 
 def _colliding(distinct: DataFrame) -> DataFrame:
-    """The paragraphs that share a band with another, their ``block``, and the ``partners`` with such a band.
+    """The paragraphs that share ``bands`` with others, and their ``centrality``: how often each collides.
 
-    A paragraph's family is its most crowded band, so even thousands of variants form few families.
+    A paragraph's ``family`` is its most crowded band, so even thousands of variants form few families.
     Each join by band has a stored table on one side, so adaptive execution can split a crowded one.
     """
-    # Half a digest stands for the paragraph here. A clash of two would only add candidates.
-    bands = distinct.selectExpr("digest.high AS node", "size", "explode(bands) AS band")
-    crowded = pin(bands.groupBy("band").count().where("count > 1")).frame
+    # Half a digest stands for the paragraph in the joins by band, which keeps their rows narrow.
+    bands = distinct.selectExpr("digest.high", "explode(bands) AS band")
+    shared = pin(bands.groupBy("band").count().where("count > 1")).frame
     families = (
-        bands.join(crowded, "band")
-        .groupBy("node", "size")
-        .agg(F.expr("max(struct(count, band)).band AS family"), F.collect_list("band").alias("bands"))
+        bands.join(shared, "band")
+        .groupBy("high")
+        .agg(
+            F.expr("max(struct(count, band)).band AS family"),
+            F.sum("count").alias("centrality"),
+            F.collect_list("band").alias("bands"),
+        )
     )
-    blocked = with_blocks(pin(families).frame).selectExpr("node AS high", "size", "block", "explode(bands) AS band")
-    blocks = pin(blocked.groupBy("band").agg(F.collect_set("block").alias("blocks"))).frame
-    partners = F.expr("array_distinct(flatten(collect_set(blocks))) AS partners")
-    placed = blocked.join(blocks, "band").groupBy("high", "size", "block").agg(partners)
-    return pin(distinct.select("node", "digest", "digest.high", "size").join(placed, ["high", "size"])).frame
+    return distinct.select("node", "digest", "digest.high", "size").join(families, "high")
 
 
-def _later_paragraphs(paragraphs: DataFrame, colliding: DataFrame, suspects: DataFrame, rule: Repeats) -> DataFrame:
-    """Per ``key``, the ``paragraphs`` whose component begins in an earlier document.
+def _placements(colliding: DataFrame, spokes: Measured) -> DataFrame:
+    """Each paragraph's ``block``, and its ``partners``: the blocks outside its star that share a band with it."""
+    blocked = with_blocks(with_stars(colliding, spokes)).selectExpr(
+        "high", "block", "coalesce(star, 0) AS star", "explode(bands) AS band"
+    )
+    outside = (
+        blocked.groupBy("band")
+        .agg(F.collect_set("star").alias("stars"), F.expr("collect_set(struct(star, block)) AS blocks"))
+        .withColumn("star", F.explode("stars"))
+        .selectExpr("band", "star", "filter(blocks, it -> star = 0 OR it.star != star).block AS blocks")
+        .where("size(blocks) > 0")
+    )
+    partners = F.expr("array_distinct(flatten(collect_set(blocks))) AS partners")
+    return blocked.join(pin(outside).frame, ["band", "star"]).groupBy("high", "block").agg(partners)
 
-    Paragraphs that have only exact copies needn't be listed, since their words are a passage.
-    """
+
+def _links(colliding: DataFrame, suspects: DataFrame, rule: Repeats) -> DataFrame:
+    """Enough verified links (``node``, ``parent``) to connect all similar paragraphs that collide."""
     members = suspects.selectExpr("binary(text) AS bytes", "inline(members)").selectExpr(
         "node",
-        "block",
-        "partners",
+        "high",
         "1L AS copies",
         "string(substring(bytes, int(node.start) + 1, int(node.end - node.start))) AS text",
     )
-    links = pin(link_tiles(members, rule.to_sets, rule.are_linked).where("parent != node"))
-    roots = colliding.join(connected_components(links.frame), "node", "left")
+    spokes = find_spokes(colliding, members, rule.to_sets, rule.are_linked)
+    placed = members.join(by_size(pin(_placements(colliding, spokes))), "high")
+    in_tiles = link_tiles(placed, rule.to_sets, rule.are_linked).select("node", "parent")
+    in_stars = spokes.frame.selectExpr("greatest(node, hub) AS node", "least(node, hub) AS parent")
+    return pin(in_tiles.unionByName(in_stars).where("parent != node")).frame
+
+
+def _later_paragraphs(paragraphs: DataFrame, colliding: DataFrame, suspects: DataFrame, rule: Repeats) -> DataFrame:
+    """Per ``key``, the ``paragraphs`` whose component begins in an earlier document.
+
+    Paragraphs that have only exact copies needn't be listed, since their words are a passage.
+    """
+    roots = colliding.join(connected_components(_links(colliding, suspects, rule)), "node", "left")
     keepers = pin(roots.selectExpr("digest", "coalesce(root, node).key AS keeper")).frame
     later = paragraphs.join(keepers, "digest").where("key != keeper")
     return later.groupBy("key").agg(F.expr("collect_set(struct(start, end)) AS paragraphs"))
@@ -187,21 +213,13 @@ def _profile(rule: Repeats, bands: int, rows: int, batches: Iterable[pa.RecordBa
             "end": words.ends[lines.offsets[long + 1] - 1] - text_starts,
             "digest": set_digests(found.holding(found.values + scramble(positions))),
             "size": found.sizes,
-            "bands": _bands(found, bands, rows).to_arrow(),
+            "bands": minhash_bands(found, bands, rows).to_arrow(),
         }
         anchors = anchors_of(words.hashes, rule.min_words)
         columns = [batch["key"], _per_text(fields, texts[long], len(batch)), anchors.to_arrow()]
         yield pa.record_batch(columns, ["key", "paragraphs", "anchors"])
 
 
-def _bands(sets: Ragged, bands: int, rows: int) -> Ragged:
-    keys = np.zeros((bands, len(sets)), np.uint64)
-    for orders in permutations(bands * rows).reshape(rows, bands):
-        minima = [np.minimum.reduceat(sets.values * order, sets.offsets[:-1]) for order in orders]
-        keys = scramble(keys + minima)
-    return Ragged.of_sizes(keys.T.ravel(), np.full(len(sets), bands))
-
-
 def _plan_cuts(rule: Repeats, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unite each text's repeated windows and paragraphs into spans of bytes."""
     for batch in text_slices(batches):

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from jamcast.llm.ragged import Ragged, ranges, scramble, stretches
+from jamcast.llm.ragged import Ragged, permutations, ranges, scramble, stretches
 
 WHITE_SPACE = b" \t\n\v\f\r"
 WHITE_SPACE_AND_PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -100,6 +100,14 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return Ragged.of_sizes(phrase_hashes(words.values, starts, starts + np.repeat(widths, counts)), counts)
 
 
+def minhash_bands(sets: Ragged, bands: int, rows: int) -> Ragged:
+    """So many keys for each set, each made of ``rows`` MinHashes."""
+    keys = np.zeros((bands, len(sets)), np.uint64)
+    for orders in permutations(bands * rows).reshape(rows, bands):
+        keys = scramble(keys + [sets.holding(sets.values * order).reduce(np.minimum) for order in orders])
+    return Ragged.of_sizes(keys.T.ravel(), np.full(len(sets), bands))
+
+
 def set_digests(sets: Ragged) -> pa.StructArray:
     """128 bits that identify each set of hashes."""
     halves = [sets.holding(scramble(sets.values + np.uint64(half))).reduce(np.add) for half in (1, 2)]
