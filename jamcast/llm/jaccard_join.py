@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, by prefix filtering (PPJoin+, Xiao et al. 2008).
 
 1. Shingles are counted over the whole corpus, and every set is ordered rarest first.
-2. Equal sets are collapsed, however many they are.
+2. Equal sets are collapsed, however many they are, and crowds of near copies gather around ``hubs``.
 3. Sets that are similar enough must share some of their first few shingles. Only these prefixes
    are shuffled and joined, block against block (see ``tiles``), under length and positional filters.
 4. In a tile, a pair that passes the length, prefix, positional and suffix filters is verified, once.
@@ -10,7 +10,7 @@ Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from jamcast.llm.components import connected_components
 from jamcast.llm.documents import KEY, keyed_texts, unwrap, with_findings
-from jamcast.llm.ragged import Ragged, permutations, scramble
+from jamcast.llm.hubs import find_spokes, with_stars
+from jamcast.llm.ragged import Ragged
 from jamcast.llm.tiles import exact_share, link_tiles, needed_overlap, overlaps, with_blocks
-from jamcast.llm.words import SET_DIGEST, set_digests, shingles, split_words, text_slices
-from jamcast.operators.joins import by_size
+from jamcast.llm.words import SET_DIGEST, minhash_bands, set_digests, shingles, split_words, text_slices
+from jamcast.operators.joins import by_size, join_measured
 from jamcast.storage.scratch import Workspace, pin
 
 # Prefixes are made so long that linked sets share this many shingles there. Unrelated texts often
@@ -35,7 +36,9 @@ SUFFIX_PARTS = 4
 COUNTER_BITS = 22
 
 _COUNTER_STRIPES = 256
-_PROFILE = f"key {KEY}, digest {SET_DIGEST}, size long, family long, prefix array<long>"
+_PROFILE = f"key {KEY}, digest {SET_DIGEST}, size long, bands array<long>, prefix array<long>"
+# Of many variants, the least edited is the one whose rarest shingles are commonest.
+_MEAN_PREFIX_RANK = "aggregate(prefix, 0D, (sum, shingle) -> sum + shiftrightunsigned(shingle, 32)) / size(prefix)"
 
 
 def jaccard_clusters(
@@ -54,7 +57,7 @@ def jaccard_clusters(
     copies. A row without an id takes part, and its ``component_id`` is null only if no id is
     reachable. Texts are read whole, other columns are ignored, and no rows give no rows.
     """
-    clusters = _clusters(docs, similarity, shingle_words, counter_bits)
+    clusters = _clusters(docs, similarity, shingle_words, counter_bits, count_links=True)
     return clusters.selectExpr("key.doc_id", "n_shingles", "root.doc_id AS component_id", "n_links")
 
 
@@ -65,7 +68,7 @@ def drop_near_duplicates(
 
     Of rows that are equal in id and text, one stays.
     """
-    clusters = _clusters(docs, similarity, shingle_words, counter_bits)
+    clusters = _clusters(docs, similarity, shingle_words, counter_bits, count_links=False)
     fates = clusters.groupBy("key").agg(F.expr("bool_and(key = root) AS stays"), F.expr("count(1) AS rows"))
     special = pin(fates.where("NOT stays OR rows > 1"), repeated=F.count_if("stays"))
     judged = with_findings(docs, special)
@@ -75,22 +78,32 @@ def drop_near_duplicates(
     return unwrap(kept)
 
 
-def _clusters(docs: DataFrame, similarity: float, shingle_words: int, counter_bits: int) -> DataFrame:
-    """``key``, ``n_shingles``, ``root`` and ``n_links`` of each row."""
+def _clusters(docs: DataFrame, similarity: float, shingle_words: int, counter_bits: int, count_links: bool) -> DataFrame:
+    """``key``, ``n_shingles`` and ``root`` of each row, and its ``n_links`` if they are to be counted.
+
+    The Jaccard distance is a metric. Sets within half the allowed distance of a hub therefore all link
+    with each other, and their links can be counted without comparing them. To be merely connected,
+    they may use the whole distance.
+    """
     spark, texts, threshold = docs.sparkSession, keyed_texts(docs), exact_share(similarity)
     ranks = spark.sparkContext.broadcast(_rarity_ranks(docs, shingle_words, counter_bits))
     method = PrefixFilter(threshold, shingle_words, ranks)
+    near_hub = replace(method, similarity=(1 + threshold) / 2) if count_links else method
 
     with Workspace(spark) as work:
         rows = work.stage(texts.mapInArrow(method.profile, _PROFILE)).frame
-        shared = [F.first(name).alias(name) for name in ("size", "family", "prefix")]
+        shared = [F.first(name).alias(name) for name in ("size", "bands", "prefix")]
         collapsed = rows.where("size > 0").groupBy("digest")
         sets = work.stage(collapsed.agg(F.min("key").alias("node"), F.count("*").alias("copies"), *shared))
-        blocked = with_blocks(sets.frame)
+        texts = texts.toDF("node", "text")
+        ranked = sets.frame.withColumn("centrality", F.expr(_MEAN_PREFIX_RANK))
+        spokes = find_spokes(ranked, texts, near_hub.ordered_sets, near_hub.are_linked)
+        blocked = with_blocks(with_stars(sets.frame.withColumn("family", F.col("bands")[0]), spokes))
         wanted = pin(blocked.select("node", "block", "copies").join(_partner_blocks(blocked, threshold), "block"))
 
-        members = texts.toDF("node", "text").join(by_size(wanted), "node").dropDuplicates(["node"])
-        links = pin(link_tiles(members, method.ordered_sets, method.are_linked)).frame
+        members = texts.join(by_size(wanted), "node").dropDuplicates(["node"])
+        in_tiles = link_tiles(members, method.ordered_sets, method.are_linked)
+        links = pin(in_tiles.unionByName(_links_in_stars(blocked))).frame
         outcomes = pin(
             sets.frame.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .where("links > 0 OR copies > 1")
@@ -101,34 +114,56 @@ def _clusters(docs: DataFrame, similarity: float, shingle_words: int, counter_bi
         clusters = rows.join(outcomes.frame, "digest", "left").selectExpr(
             "key", "size AS n_shingles", "coalesce(root, key) AS root", "coalesce(links, 0) AS n_links"
         )
-        return pin(clusters).frame
+        return pin(clusters if count_links else clusters.drop("n_links")).frame
 
 
-def _partner_blocks(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Join blocks on their prefix shingles. Each filter takes a block's most favourable member."""
-    part, whole = similarity.as_integer_ratio()
-    postings = (
-        sets.repartition("block")
-        .selectExpr("block", "size", "posexplode(prefix) AS (position, shingle)")
+def _links_in_stars(sets: DataFrame) -> DataFrame:
+    """What ``link_tiles`` would return for stars in which all sets link with each other."""
+    members = sets.where("star IS NOT NULL").select("star", "node", "copies")
+    stars = pin(members.groupBy("star").agg(F.min("node").alias("parent"), F.sum("copies").alias("rows")))
+    return join_measured(members, stars, ["star"]).selectExpr("node", "parent", "rows - copies AS links")
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    """One row per ``block`` and prefix ``shingle``, with the extremes of the sets that have it."""
+    return (
+        sets.selectExpr("block", "star", "size", "posexplode(prefix) AS (position, shingle)")
         .groupBy("block", "shingle")
         .agg(
             F.expr("min(size) AS smallest"),
             F.expr("max(size) AS largest"),
             F.expr("max(size - position) AS rest"),
-            F.expr("count(1) > 1 AS several"),
+            F.expr("count_if(star IS NULL) > 1 AS several"),
         )
     )
+
+
+def _partner_blocks(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Join blocks on their prefix shingles. Each filter takes a block's most favourable member.
+
+    A star enters the join as a single block, so its own blocks never meet. A match with it then goes
+    to those of its blocks that have the shingle.
+    """
+    part, whole = similarity.as_integer_ratio()
+    loose, in_stars = sets.where("star IS NULL").repartition("block"), sets.where("star IS NOT NULL")
+    postings = _postings(loose).union(_postings(in_stars.withColumn("block", F.col("star"))))
     in_order = "a.block < b.block OR a.block = b.block AND a.several AND b.several"
     lengths_fit = f"{whole} * a.largest >= {part} * b.smallest AND {whole} * b.largest >= {part} * a.smallest"
-    needed = f"({part} * (a.smallest + b.smallest) + {part + whole - 1}) DIV {part + whole}"
-    matching = F.expr(f"a.shingle = b.shingle AND ({in_order}) AND {lengths_fit}")
-    return (
+    needed = f"({part} * (a.smallest + b.smallest) + {part + whole - 1}) DIV {part + whole} AS needed"
+    matches = (
         postings.alias("a")
-        .join(postings.alias("b").hint("merge"), matching)
-        .groupBy(F.col("a.block").alias("first"), F.col("b.block").alias("second"))
+        .join(postings.alias("b").hint("merge"), F.expr(f"a.shingle = b.shingle AND ({in_order}) AND {lengths_fit}"))
+        .selectExpr("a.shingle", "a.block AS first", "b.block AS second", "least(a.rest, b.rest) AS rest", needed)
+    )
+    star_blocks = pin(in_stars.selectExpr("star", "block", "explode(prefix) AS shingle").distinct())
+    for side in ("first", "second"):
+        matches = join_measured(matches, star_blocks.part(f"star AS {side}", "shingle", "block"), [side, "shingle"])
+        matches = matches.withColumn(side, F.coalesce("block", side)).drop("block")
+    return (
+        matches.groupBy("first", "second")
         .agg(
-            F.expr(f"bool_or(least(a.rest, b.rest) >= {needed}) AS early_enough"),
-            F.expr(f"count(1) >= least(min({needed}), {SHARED_PREFIX_SHINGLES}) AS often_enough"),
+            F.expr("bool_or(rest >= needed) AS early_enough"),
+            F.expr(f"count(1) >= least(min(needed), {SHARED_PREFIX_SHINGLES}) AS often_enough"),
         )
         .where("early_enough AND often_enough")
         .selectExpr("stack(2, first, second, second, first) AS (block, partner)")
@@ -168,8 +203,8 @@ class PrefixFilter:
         for batch in text_slices(batches):
             sets = self.ordered_sets(batch["text"])
             prefixes = self.prefixes(sets, SHARED_PREFIX_SHINGLES)
-            columns = [batch["key"], set_digests(sets), sets.sizes, _families(sets), prefixes.to_arrow()]
-            yield pa.record_batch(columns, ["key", "digest", "size", "family", "prefix"])
+            columns = [batch["key"], set_digests(sets), sets.sizes, _bands(sets).to_arrow(), prefixes.to_arrow()]
+            yield pa.record_batch(columns, ["key", "digest", "size", "bands", "prefix"])
 
     def are_linked(self, sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which pairs reach the similarity. Each filter bounds the overlap more tightly."""
@@ -217,12 +252,13 @@ class _Order:
         return bound
 
 
-def _families(sets: Ragged) -> np.ndarray:
-    """Two MinHashes of each set's middle half, which lacks both its own edits and stock phrases."""
+def _bands(sets: Ragged) -> Ragged:
+    """Keys that near copies tend to share. They choose families and hubs, and no link depends on them.
+
+    They are taken from each set's middle half, which lacks both its own edits and stock phrases.
+    """
     quarter = sets.sizes // 4
-    middle = sets.cut(sets.offsets[:-1] + quarter, sets.sizes - 2 * quarter)
-    first, second = (middle.holding(middle.values * order).reduce(np.minimum) for order in permutations(2))
-    return (scramble(first) + second).view(np.int64)
+    return minhash_bands(sets.cut(sets.offsets[:-1] + quarter, sets.sizes - 2 * quarter), bands=4, rows=2)
 
 
 def _rarity_ranks(docs: DataFrame, shingle_words: int, counter_bits: int) -> np.ndarray:
