@@ -11,14 +11,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jamcast.operators.joins import by_size
+from jamcast.storage.scratch import pin
+
 TURN_START, TEXT_START, TURN_END = "<s>", "[TEXT]", "</s>"
 # The markers above, and strings that common chat tokenizers treat as control tokens.
 CONTROL_STRINGS = (TURN_START, TEXT_START, TURN_END, "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|")
 # Three markers and the role.
 TOKENS_AROUND_TEXT = 4
-# Prefix sums run over stretches of so many turn numbers, so no conversation has to fit one task.
+# A conversation with more turns is split into stretches of so many turn numbers, so none has to fit one task.
 TURNS_PER_STRETCH = 1024
 
+_AS_SYSTEM = "if(role = 'system', struct(text, tokens), NULL)"
+
 
 def estimate_tokens(text: Column) -> Column:
     """A token per four letters, per three digits and per other visible character."""
@@ -61,6 +66,7 @@ def format_windows(
         raise ValueError("the budget must be positive and the history not negative")
     text = F.coalesce("text", F.lit(""))
     counted = turns.select(
+        "conv_id",
         # Unlike plain nulls, structs that hold null are equal in a join.
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
@@ -68,14 +74,36 @@ def format_windows(
         text.alias("text"),
         (count_tokens(escape(text)) + TOKENS_AROUND_TEXT).cast("long").alias("tokens"),
     )
-    return _render(_spans(_with_prefix_sums(counted), budget, history), budget)
+    long = pin(counted.groupBy("conversation").count().where(f"count > {TURNS_PER_STRETCH}").drop("count"))
+    spans = _spans(_with_prefix_sums(counted.join(by_size(long), "conversation", "left_anti")), budget, history)
+    # Without a union, the windows stay partitioned by conversation for whatever comes next.
+    if long.rows:
+        stretched = _with_prefix_sums_in_stretches(counted.join(by_size(long), "conversation", "left_semi"))
+        spans = spans.unionByName(_spans(stretched, budget, history))
+    return _render(spans, budget)
 
 
 def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``position``, the ``tokens_before`` it and its conversation's ``system`` turn."""
+    """Add each turn's ``position``, the ``tokens_before`` it and its conversation's ``system`` turn.
+
+    This is the only shuffle of these texts, since windows are grouped within a conversation.
+    """
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return turns.withColumns(
+        {
+            "position": F.count("*").over(so_far) - 1,
+            "tokens_before": F.sum("tokens").over(so_far) - F.col("tokens"),
+            "system": F.first(F.expr(_AS_SYSTEM)).over(so_far),
+        }
+    )
+
+
+def _with_prefix_sums_in_stretches(turns: DataFrame) -> DataFrame:
+    """Like ``_with_prefix_sums``, but each stretch is summed alone and shifted by those before it."""
     turns = turns.withColumn("stretch", F.expr(f"turn DIV {TURNS_PER_STRETCH}"))
     in_conversation = "OVER (PARTITION BY conversation ORDER BY stretch)"
-    opening = "min(struct(turn, role, if(role = 'system', struct(text, tokens), NULL) AS system))"
+    opening = f"min(struct(turn, role, {_AS_SYSTEM} AS system))"
     stretches = (
         turns.groupBy("conversation", "stretch")
         .agg(F.count("*").alias("turns"), F.sum("tokens").alias("tokens"), F.expr(opening).alias("opening"))
@@ -105,7 +133,7 @@ def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     last turn runs over the budget, it gets a window of its own.
     """
     placed = turns.selectExpr(
-        "conversation",
+        "conv_id",
         "system",
         f"greatest({budget} - coalesce(system.tokens, 0), 1) AS room",
         f"least({history}, room DIV 2) AS overlap",
@@ -116,7 +144,7 @@ def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     )
     cells = (
         placed.withColumn("cell", F.expr("explode(sequence(home, start DIV (room - overlap)))"))
-        .groupBy("conversation", "cell", "room", "overlap")
+        .groupBy("conv_id", "cell", "room", "overlap")
         .agg(F.first("system").alias("system"), F.expr("sort_array(collect_list(item)) AS items"))
         .withColumn("fresh", F.expr("filter(items, it -> it.home = cell)"))
         .where("size(fresh) > 0")
@@ -132,7 +160,7 @@ def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     earliest = "least(span_start, greatest(span_start - overlap, span_stop - room))"
     # The system turn's own item ends at 0; it is rendered from the ``system`` column instead.
     shown = f"filter(items, it -> it.stop > 0 AND it.start >= {earliest} AND it.stop <= span_stop) AS turns"
-    return cells.selectExpr("*", spans).selectExpr("conversation.conv_id", "first_turn", "system", shown)
+    return cells.selectExpr("*", spans).selectExpr("conv_id", "first_turn", "system", shown)
 
 
 def _render(spans: DataFrame, budget: int) -> DataFrame:

@@ -69,6 +69,19 @@ def test_windows_give_every_turn_back_once_within_the_budget(spark, monkeypatch,
         earlier += turns[window.repeated_turns :]
 
 
+def test_splitting_conversations_into_stretches_changes_no_window(spark, monkeypatch):
+    rows = made_up_turns() + [(None, turn % 9 or None, "assistant", f"reply {turn % 4}") for turn in range(20)]
+    whole = format_windows(conversations(spark, rows), 120, 40).collect()
+    monkeypatch.setattr(chat, "TURNS_PER_STRETCH", 3)
+    split = format_windows(conversations(spark, rows), 120, 40).collect()
+    assert sorted(split, key=str) == sorted(whole, key=str)
+
+
+def test_ordinary_conversations_are_shuffled_once_even_with_their_audit(spark, capsys):
+    conversation_digests(format_windows(conversations(spark, made_up_turns()))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_odd_rows_have_defined_digests(spark):
     long = "word " * 100_000
     rows = [(1, None, "assistant", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
