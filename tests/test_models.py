@@ -221,3 +221,9 @@ def test_a_history_of_one_incident_still_gives_three_probabilities(spark, closur
 )
 def test_experiments_without_a_history(spark, empty_dir, query, rows):
     assert len(query(spark, empty_dir).collect()) == rows
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(60_000, 6), (600_000, 8), (6_000_000, 60)])
+def test_training_tasks_fill_up_before_they_multiply(spark, rows, tasks):
+    vectors = spark.range(10).selectExpr("string(id) AS id", "0 AS target", "0D AS features")
+    assert Examples.of(vectors, max_rows=rows).rows.rdd.getNumPartitions() == tasks
