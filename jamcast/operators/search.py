@@ -51,6 +51,9 @@ DEFAULT_PAGE_SIZE = 20
 BLOCKS = 100_000
 MIN_BLOCK_ROWS = 1024
 
+# A task counts the matches in the blocks of about this many incidents.
+COUNTED_ROWS_PER_TASK = 100_000
+
 # The blocks that pages touch are read as at most this many ranges.
 SCANNED_RANGES = 64
 
@@ -80,11 +83,13 @@ class Page:
 class Listing:
     """The incident list, one row per id with its ``copies``, stored in the order of their ids.
 
-    ``serial`` rises in that order, and a ``block`` is a range of ``block_rows`` serials.
+    ``serial`` rises in that order, and a ``block`` is a range of ``block_rows`` serials. There are at
+    most ``max_rows`` rows.
     """
 
     rows: DataFrame
     block_rows: int
+    max_rows: int
 
     @classmethod
     def build(cls, cleaned: DataFrame) -> Self:
@@ -92,7 +97,7 @@ class Listing:
         in_order = collapse_copies(cleaned.selectExpr(*LISTED_COLUMNS)).orderBy("id")
         staged = stage(in_order.withColumn("serial", F.monotonically_increasing_id()))
         block_rows = max(staged.rows // BLOCKS, MIN_BLOCK_ROWS)
-        return cls(staged.frame.selectExpr("*", f"serial DIV {block_rows} AS block"), block_rows)
+        return cls(staged.frame.selectExpr("*", f"serial DIV {block_rows} AS block"), block_rows, staged.rows)
 
     def search(
         self, wanted: Mapping[str, str], page: int = DEFAULT_PAGE, page_size: int = DEFAULT_PAGE_SIZE
@@ -106,7 +111,7 @@ class Listing:
         for field, value in wanted.items():
             matches = matches.where(F.col(field) == value) if value else matches
         total = matches.agg(F.sum("copies")).first()[0] or 0
-        events = Listing(matches, self.block_rows)._page(page, page_size).orderBy("row_no")
+        events = replace(self, rows=matches)._page(page, page_size).orderBy("row_no")
         return Page(events, total, -(-total // page_size))
 
     def pages(self, searches: DataFrame) -> DataFrame:
@@ -118,8 +123,7 @@ class Listing:
         """
         valid = parse_searches(searches).where("is_valid")
         filters = _Filters.of(valid, self.rows)
-        kinds = self.rows.groupBy("block", *SEARCH_FIELDS).agg(F.sum("copies").alias("copies"))
-        blocks = pin(_block_spans(filters.matches(kinds))).frame
+        blocks = pin(_block_spans(filters.matches(self._kinds()))).frame
         spans = filters.with_totals(valid, blocks).selectExpr(
             "search_id",
             "filter_id",
@@ -137,6 +141,15 @@ class Listing:
         shown = having_key_in(_by_stretch(numbered), asked_for, *_STRETCH)
         return _fill(pages, shown.join(nearby.select("serial", *LISTED_COLUMNS), "serial"))
 
+    def _kinds(self) -> DataFrame:
+        """The ``copies`` per block and combination of values, with every block in a single task.
+
+        A task that saw a part of every block would keep a counter for each filter in all of them.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        by_block = self.rows.repartition(max(self.max_rows // COUNTED_ROWS_PER_TASK + 1, cores), "block")
+        return by_block.groupBy("block", *SEARCH_FIELDS).agg(F.sum("copies").alias("copies"))
+
     def _in_blocks(self, blocks: list[int]) -> DataFrame:
         """The rows of a few ranges of serials that cover the blocks; the scan skips all others."""
         if not blocks:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from jamcast.operators import quantiles
 from jamcast.operators.joins import answer_calls, join_measured
-from jamcast.queries import features, incidents, reports, requests, search
+from jamcast.operators.search import Listing
+from jamcast.queries import features, incidents, inputs, reports, requests, search
 from jamcast.storage.scratch import pin
 from tests.support import executed_plan, settings
 
@@ -81,3 +82,12 @@ def test_a_large_lookup_table_is_not_broadcast_and_a_hot_key_is_spread(spark):
 def test_calls_for_one_key_are_spread(spark):
     calls, table = skewed_join(spark)
     assert_right_and_spread(answer_calls(calls, "id", table, ["key"]))
+
+
+def test_a_task_counts_the_matches_of_its_own_blocks_only(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("jamcast.operators.search.MIN_BLOCK_ROWS", 16)
+    monkeypatch.setattr("jamcast.operators.search.COUNTED_ROWS_PER_TASK", 20)
+    listing = Listing.build(inputs.cleaned(spark, small_dir))
+    placed = listing._kinds().select("block", F.spark_partition_id().alias("task")).toPandas()
+    assert placed.groupby("block").task.nunique().max() == 1
+    assert placed.task.nunique() > listing.max_rows / 20 / 3
