@@ -100,6 +100,11 @@ def pin(frame: DataFrame, **figures: Column) -> Measured:
     return Measured(observed.checkpoint(), observation.get)
 
 
+def size_in_memory(frame: DataFrame) -> int:
+    """About how many bytes the rows take, uncompressed. This reads them once."""
+    return frame.select(_size_bytes(frame)).first()[0] or 0
+
+
 def _stage_at(path: str, frame: DataFrame, figures: dict[str, Column]) -> Measured:
     observed, observation = _observe(frame, figures)
     observed.write.parquet(path)
@@ -107,17 +112,21 @@ def _stage_at(path: str, frame: DataFrame, figures: dict[str, Column]) -> Measur
 
 
 def _observe(frame: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
     observation = Observation()
     observed = frame.observe(
         observation,
         F.expr("count(1) AS rows"),
-        F.expr(f"sum({row_bytes}) AS size_bytes"),
+        _size_bytes(frame),
         *[figure.alias(name) for name, figure in figures.items()],
     )
     return observed, observation
 
 
+def _size_bytes(frame: DataFrame) -> Column:
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return F.expr(f"sum({row_bytes}) AS size_bytes")
+
+
 def _bytes_of(value: str, data_type: T.DataType) -> str:
     """SQL for about how many bytes a value takes in a row."""
     match data_type:

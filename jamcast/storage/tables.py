@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from jamcast.operators.joins import having_key_in
 from jamcast.storage import files
 from jamcast.storage.outputs import OutputFolder, Version
-from jamcast.storage.scratch import Measured, pin
+from jamcast.storage.scratch import Measured, pin, size_in_memory
 
 LIST_SUFFIX = ".table.json"
 RANGES_FILE = "_key_ranges.json"
@@ -27,6 +27,8 @@ RANGES_FILE = "_key_ranges.json"
 SEGMENTS_PER_MERGE = 16
 MAX_CHANGE_SETS = 32
 FILE_BYTES = 256 << 20
+# One task sorts a file's rows, which take many times their stored size. It gets about this much of them.
+SORTED_BYTES = 256 << 20
 # A new full copy is written once the changed rows reach this share of the table.
 REWRITE_AT_SHARE = 0.2
 # Files are chosen for at most so many keys. More would touch nearly every file anyway.
@@ -74,15 +76,20 @@ class StoredTable:
     def _write_run(self, version: Version, part: str, rows: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
         """Store rows as a sorted run, with the range of keys in each of its files.
 
-        If the rows come from stored ``sources``, their size decides the number of files.
+        If the rows come from stored ``sources``, their size on disk and in memory decides the number of files.
         """
-        size = sum(files.total_size(self.folder.spark, f"{self.folder.root}/{path}") for path in sources)
-        file_count = [size // FILE_BYTES + 1] if sources else []
+        file_count = [self._file_count(rows.schema, sources)] if sources else []
         stored = version.write(part, rows.repartitionByRange(*file_count, self.key).sortWithinPartitions(self.key))
         by_file = stored.where(F.isnotnull(self.key)).groupBy("_metadata.file_name")
         version.write_json(f"{part}/{RANGES_FILE}", by_file.agg(F.min(self.key), F.max(self.key)).collect())
         return stored
 
+    def _file_count(self, schema: StructType, sources: Sequence[str]) -> int:
+        spark, paths = self.folder.spark, [f"{self.folder.root}/{path}" for path in sources]
+        on_disk = sum(files.total_size(spark, path) for path in paths)
+        in_memory = size_in_memory(spark.read.schema(schema).parquet(*paths))
+        return max(on_disk // FILE_BYTES, in_memory // SORTED_BYTES) + 1
+
     def _sorted_keys(self, keys: Measured) -> list | None:
         if keys.rows > MAX_KEYS_FOR_PRUNING:
             return None
