@@ -20,6 +20,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamcast.llm.memory import release_freed_memory
 from jamcast.llm.tokenising import TOKEN, Encoder
 from jamcast.storage.scratch import stage
 
@@ -177,6 +178,7 @@ def _pack_partition(
 
     yield from _to_batches(finished(), leftover=False)
     yield from _to_batches(open_windows.windows, leftover=True)
+    release_freed_memory()
 
 
 def _merge_leftovers(packing: Packing, leftovers: pa.Table) -> Iterator[Window]:

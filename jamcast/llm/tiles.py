@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamcast.llm.memory import release_freed_memory
 from jamcast.llm.ragged import Ragged, ranges, stretches
 from jamcast.llm.words import text_slices
 from jamcast.operators.joins import join_measured
@@ -103,6 +104,7 @@ def _link_batches(are_linked: Callable, batches: Iterable[pa.RecordBatch]) -> It
         tile_sizes = Ragged.of_sizes(set_sizes, batch["members"].value_lengths().to_numpy()).reduce(np.add)
         for rows in stretches(np.append(0, np.cumsum(tile_sizes)), _SHINGLES_PER_STEP):
             yield _link(are_linked, batch[rows])
+        release_freed_memory()
 
 
 def _link(are_linked: Callable, tiles: pa.RecordBatch) -> pa.RecordBatch:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from jamcast.llm.memory import release_freed_memory
 from jamcast.llm.ragged import Ragged, permutations, ranges, scramble, stretches
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -33,6 +34,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in stretches(utf8(batch["text"]).offsets, SLICE_BYTES):
             yield batch[rows]
+    release_freed_memory()
 
 
 @dataclass(frozen=True)
