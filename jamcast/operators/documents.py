@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.operators.search import LISTED_COLUMNS, VALUE_LISTS
+from jamcast.storage.scratch import pin
 
 # The dashboard's own names for some reports and columns.
 REPORT_NAMES = {
@@ -21,6 +22,9 @@ REPORT_NAMES = {
 COLUMN_NAMES = {"events": "count"}
 INVALID_SEARCH = "page and page_size must be whole numbers from 1"
 
+# A task gathers pages that list about this many incidents together.
+LISTED_ROWS_PER_TASK = 100_000
+
 _MAP_REPORTS = ("hotspots", "congestion_by_corridor")
 _JSON = """map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")"""
 
@@ -35,7 +39,8 @@ def report_documents(reports: Mapping[str, DataFrame]) -> DataFrame:
         ELSE members END"""
     grouped = parts.withColumn("document", F.expr(f"explode({shown_in})")).groupBy("document")
     members = F.expr("""array_join(sort_array(collect_list('"' || name || '":' || json)), ',') AS members""")
-    gathered = grouped.agg(F.sum("entries").alias("entries"), members, F.min("json").alias("only_part"))
+    only_part = F.expr("min(json) FILTER (WHERE document = 'summary') AS only_part")
+    gathered = grouped.agg(F.sum("entries").alias("entries"), members, only_part)
     return _documents(gathered, content)
 
 
@@ -52,9 +57,18 @@ def value_list_documents(values: DataFrame) -> DataFrame:
 
 
 def search_documents(totals: DataFrame, pages: DataFrame) -> DataFrame:
-    """The document 'events/<search_id>' of each search, from its ``search_totals`` and its page."""
+    """The document 'events/<search_id>' of each search, from its ``search_totals`` and its page.
+
+    Many pages list the same few incidents, so their rows come out of few tasks. They are dealt by search
+    before anything is gathered, to as many tasks as their number calls for.
+    """
+    on_page = "if(is_valid, greatest(least(total - (page - 1L) * page_size, page_size), 1), 1)"
+    sized = pin(totals, listed=F.expr(f"coalesce(sum({on_page}), 0)"))
+    cores = totals.sparkSession.sparkContext.defaultParallelism
+    tasks = max(sized.figures["listed"] // LISTED_ROWS_PER_TASK + 1, cores)
+    totals, pages = (rows.repartition(tasks, "search_id") for rows in (sized.frame, pages))
     listed = pages.groupBy("search_id").agg(*map(F.expr, _as_list(pages, "row_no", LISTED_COLUMNS)))
-    searches = totals.join(listed, "search_id", "left").withColumns(
+    searches = totals.join(listed.hint("merge"), "search_id", "left").withColumns(
         {"document": F.expr("'events/' || search_id"), "entries": F.expr("coalesce(entries, 0)")}
     )
     answer = """concat('"total":', total, ',"page":', page, ',"limit":', page_size, ',"pages":', page_count,

@@ -5,9 +5,12 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from jamcast.operators import documents
+from jamcast.operators.search import LISTED_COLUMNS
 from jamcast.queries import reports, reports_sql, search_sql
-from tests.support import run_sql
+from tests.support import executed_plan, run_sql
 
 # Each listed report's name in the documents, its SQL, and the column that orders it.
 LISTS = {
@@ -72,3 +75,16 @@ def test_documents(spark, request, tables):
         refusal = {"error": "page and page_size must be whole numbers from 1"}
         expected[f"events/{search['search_id']}"] = totals | {"events": events} if search["is_valid"] else refusal
     assert found == expected
+
+
+def test_pages_are_dealt_to_bounded_tasks_before_they_are_gathered(spark, monkeypatch):
+    monkeypatch.setattr(documents, "LISTED_ROWS_PER_TASK", 100, raising=False)
+    paging = ("true AS is_valid", "1 AS page", "10 AS page_size", "50L AS total", "5L AS page_count")
+    totals = spark.range(400).selectExpr("id AS search_id", *paging)
+    incident = [f"id % 10 AS {name}" for name in LISTED_COLUMNS]
+    pages = spark.range(0, 4000, 1, 2).selectExpr("id DIV 10 AS search_id", "id % 10 + 1 AS row_no", *incident)
+    found = documents.search_documents(totals, pages).withColumn("task", F.spark_partition_id())
+    assert "Exchange hashpartitioning(search_id" in executed_plan(found).partition("partial_collect_list")[2]
+    rows = found.toPandas()
+    assert [[it["id"] for it in json.loads(body)["events"]] for body in rows.body] == [list(range(10))] * 400
+    assert rows.groupby("task").entries.sum().max() <= 250
