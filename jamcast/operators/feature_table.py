@@ -10,7 +10,7 @@ from jamcast.operators import features
 from jamcast.operators.fitted_state import FittedState
 from jamcast.operators.group_statistics import CATEGORY_COLUMNS
 from jamcast.operators.labelling import History, label_history
-from jamcast.operators.shaping import split_codegen
+from jamcast.operators.shaping import collapse_rare_copies, split_codegen
 from jamcast.sources.schemas import INCIDENT_COLUMNS
 from jamcast.storage.scratch import Measured, pin
 
@@ -46,7 +46,7 @@ class TrainingData:
     @cached_property
     def distinct(self) -> Measured:
         """One row per id."""
-        return pin(self.history.rows.distinct())
+        return pin(collapse_rare_copies(self.history.rows, "id").drop("copies"))
 
     def fit_state(self, rows: DataFrame) -> FittedState:
         """A state fitted on some of the rows only, such as the training side of a split."""

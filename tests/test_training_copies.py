@@ -31,3 +31,8 @@ def shuffled(monkeypatch) -> list[str]:
 def test_training_vectors_count_copies_without_shuffling_single_incidents(data, shuffled):
     assert sorted((row.id, row.copies) for row in training_vectors(data).collect()) == [("a", 1), ("b", 2), ("c", 1)]
     assert shuffled == ["b", "b"]
+
+
+def test_experiments_drop_copies_without_shuffling_single_incidents(data, shuffled):
+    assert data.distinct.frame.orderBy("id").collect() == data.history.rows.distinct().orderBy("id").collect()
+    assert shuffled == ["b", "b"]
